@@ -33,11 +33,25 @@ def tables(request, data_dir):
     return root, duck(root)
 
 
+LARGE = 200_000
+
+
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_reference_sql(spark, tables, name, tmp_path):
     root, con = tables
     df = getattr(Q, name)(spark, root)
-    expected = con.execute(REFERENCE_SQL[name])
-    expected_cols = [d[0] for d in expected.description]
+    sql = REFERENCE_SQL[name]
+    expected_cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
     assert df.columns == expected_cols
-    assert_same_rows(df.collect(), expected.fetchall(), label=name)
+    n = con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+    if n <= LARGE:
+        assert_same_rows(df.collect(), con.execute(sql).fetchall(), label=name)
+        return
+    # Large results: exact multiset comparison inside DuckDB.
+    out = str(tmp_path / "result")
+    df.write.parquet(out)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW result AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    assert con.execute("SELECT count(*) FROM result").fetchone()[0] == n
+    missing = con.execute(f"SELECT count(*) FROM (({sql}) EXCEPT ALL (SELECT * FROM result))").fetchone()[0]
+    extra = con.execute(f"SELECT count(*) FROM ((SELECT * FROM result) EXCEPT ALL ({sql}))").fetchone()[0]
+    assert (missing, extra) == (0, 0)
