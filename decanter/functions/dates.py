@@ -5,26 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day and month of one or two digits, then a year of two or four digits.
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})$"
-
-
 def parse_day_first_date(text: Column | str, first_year: int = 1950) -> Column:
     """Parse ``d/M/yy`` or ``d/M/yyyy`` text into a date.
 
-    A four-digit year stands; a two-digit year is placed in the hundred years
-    that start at ``first_year`` (1950 gives 1950-2049). Text of another shape
-    or an impossible date (``31/2/17``) gives NULL, never an error.
+    Day and month have one or two digits. A four-digit year stands; a
+    two-digit year is placed in the hundred years that start at
+    ``first_year`` (1950 gives 1950-2049). Text of another shape or an
+    impossible date (``31/2/17``) gives NULL, never an error.
+
+    Built on Spark's strict date formatter rather than regular expressions:
+    the two-digit pattern reads years as 2000-2099 and the result is moved
+    by whole centuries into range, dropping a 29 February that the target
+    year lacks. The part-length guard keeps ``005/3/17`` out, since the
+    formatter would accept extra leading zeros.
     """
     s = F.col(text) if isinstance(text, str) else text
-    day = F.regexp_extract(s, DAY_FIRST_PATTERN, 1).try_cast("int")
-    month = F.regexp_extract(s, DAY_FIRST_PATTERN, 2).try_cast("int")
-    year_text = F.regexp_extract(s, DAY_FIRST_PATTERN, 3)
-    two_digit = year_text.try_cast("int") + F.lit(first_year - first_year % 100)
-    two_digit = F.when(two_digit < first_year, two_digit + 100).otherwise(two_digit)
-    year = F.when(F.length(year_text) == 2, two_digit).otherwise(year_text.try_cast("int"))
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(s.rlike(DAY_FIRST_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    short_parts = (F.length(F.substring_index(s, "/", 1)) <= 2) & (
+        F.length(F.substring_index(F.substring_index(s, "/", 2), "/", -1)) <= 2
+    )
+    two = F.try_to_date(s, "d/M/yy")
+    centuries = F.floor((F.year(two) - F.lit(first_year)) / 100).cast("int")
+    moved = F.add_months(two, centuries * -1200)
+    two = F.when(F.dayofmonth(moved) == F.dayofmonth(two), moved)
+    four = F.try_to_date(s, "d/M/yyyy")
+    return F.when(short_parts, F.coalesce(two, four))
 
 
 def week_start(date: Column | str) -> Column:

@@ -18,7 +18,8 @@ from decanter.operators.model import (
     attach_weather,
     first_by_order,
 )
-from decanter.session import bounded_broadcast
+from decanter.schema import ITEM_COLUMNS
+from decanter.session import bounded_broadcast, checkpoint
 
 SPEND = "decimal(20,2)"
 WIDE = "decimal(38,2)"
@@ -75,6 +76,40 @@ def top_counties_by_spend(fact: DataFrame, counties: DataFrame, k: int = 5) -> D
     ).limit(k)
 
 
+def _sum_per_member(
+    sales: DataFrame, key: str, member: list[str], label: str, measure: str
+) -> DataFrame:
+    """``label`` and the measure summed as if every sales line were joined to
+    every distinct ``member`` row of its ``key`` -- from one aggregation.
+
+    The distinct member rows are the keys of a ``groupBy(member)``; each
+    non-NULL key's total is repeated once per member row holding it, and
+    NULL keys (which match no member row) form one NULL-label group.
+    """
+    per = sales.groupBy(*member).agg(F.sum(measure).alias("_m"))
+    k = F.col(key)
+    value = F.when(k.isNull(), F.col("_m")).otherwise(F.sum("_m").over(Window.partitionBy(key)))
+    name = F.when(k.isNotNull(), F.col(label))
+    return per.select(name.alias(label), value.alias("_v")).groupBy(label).agg(F.sum("_v").alias("_total"))
+
+
+def top_items_by_bottles_from_sales(sales: DataFrame, k: int = 5) -> DataFrame:
+    """``top_items_by_bottles`` computed from cleaned sales in one scan: the
+    items dimension and the per-item bottles come from the same aggregation."""
+    totals = _sum_per_member(sales, "item_number", ITEM_COLUMNS, "description", "bottles_sold")
+    return totals.select("description", F.col("_total").alias("total_bottles_sold")).orderBy(
+        F.col("total_bottles_sold").desc_nulls_last(), F.col("description").asc_nulls_last()
+    ).limit(k)
+
+
+def top_counties_by_spend_from_sales(sales: DataFrame, k: int = 5) -> DataFrame:
+    """``top_counties_by_spend`` computed from cleaned sales in one scan."""
+    totals = _sum_per_member(sales, "county_number", ["county_number", "county"], "county", "sales_usd")
+    return totals.select("county", F.col("_total").cast(SPEND).alias("total_spend")).orderBy(
+        F.col("total_spend").desc_nulls_last(), F.col("county").asc_nulls_last()
+    ).limit(k)
+
+
 def top_stores_by_spend(sales: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stores with the largest spend, with the name and city of
     their latest sale (NULL dates oldest; ties to the smallest name, city)."""
@@ -300,22 +335,34 @@ def item_price_history(sales: DataFrame) -> DataFrame:
 
 def weekly_county_spend(fact: DataFrame) -> DataFrame:
     """Spend per county and week (Monday start), dense from each county's first
-    to last week; weeks without rows have spend 0."""
+    to last week; weeks without rows have spend 0.
+
+    Gaps are filled without a join: each week with sales is expanded up to the
+    week before the county's next week with sales, inside one window
+    partitioned by county over the weekly sums.
+    """
     rows = fact.where(F.col("county_number").isNotNull() & F.col("sales_date").isNotNull())
-    weekly = rows.groupBy("county_number", week_start("sales_date").alias("week_start")).agg(
+    weekly = rows.groupBy("county_number", week_start("sales_date").alias("_week")).agg(
         F.sum("sales_usd").alias("_spend")
     )
-    span = weekly.groupBy("county_number").agg(
-        F.min("week_start").alias("_lo"), F.max("week_start").alias("_hi")
-    )
-    weeks = span.select(
+    nxt = F.lead("_week").over(Window.partitionBy("county_number").orderBy("_week"))
+    filled = weekly.withColumn("_next", nxt).select(
         "county_number",
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"),
-    )
-    return weeks.join(weekly, ["county_number", "week_start"], "left").select(
+        "_week",
+        "_spend",
+        F.explode(
+            F.sequence(
+                F.col("_week"),
+                F.coalesce(F.date_sub(F.col("_next"), 7), F.col("_week")),
+                F.expr("INTERVAL 7 DAYS"),
+            )
+        ).alias("week_start"),
+    )
+    spend = F.when(F.col("week_start") == F.col("_week"), F.col("_spend"))
+    return filled.select(
         "county_number",
         "week_start",
-        F.coalesce(F.col("_spend"), _zero()).alias("spend"),
+        F.coalesce(spend, _zero()).alias("spend"),
     )
 
 
@@ -368,8 +415,13 @@ def daily_totals(fact: DataFrame) -> DataFrame:
 
 def dense_calendar(fact: DataFrame) -> DataFrame:
     """Every date from the first to the last sales date with its lines,
-    bottles and spend, 0 on days without sales or with only NULLs."""
-    daily = daily_totals(fact)
+    bottles and spend, 0 on days without sales or with only NULLs.
+
+    The daily totals (one row per day, so bounded by the calendar) are
+    checkpointed once; the date range and the join both read that copy
+    instead of aggregating the sales twice.
+    """
+    daily = checkpoint(daily_totals(fact))
     days = daily.agg(F.min("sales_date").alias("_lo"), F.max("sales_date").alias("_hi")).select(
         F.explode(F.sequence("_lo", "_hi")).alias("sales_date")
     )

@@ -167,11 +167,13 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def top_items_by_bottles(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_items_by_bottles(fact(spark, root), M.dim_items(clean_sales(spark, root)))
+    """Fact lines map one-to-one to cleaned lines, so the fact-items join is
+    computed from one aggregation of the cleaned sales."""
+    return A.top_items_by_bottles_from_sales(clean_sales(spark, root))
 
 
 def top_counties_by_spend(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_counties_by_spend(fact(spark, root), M.dim_counties(clean_sales(spark, root)))
+    return A.top_counties_by_spend_from_sales(clean_sales(spark, root))
 
 
 def top_stores_by_spend(spark: SparkSession, root: str) -> DataFrame:
