@@ -21,7 +21,7 @@ from decanter.operators import profiling as P
 from decanter.operators import quality as Q
 from decanter.plans import jobs as J
 from decanter.schema import FACT_COLUMNS, STAR_KEYS
-from decanter.session import work_path
+from decanter.session import checkpoint, work_path
 from decanter.sources.tables import read_table
 from decanter import streaming as S
 
@@ -69,6 +69,19 @@ def _labelled_columns(spark: SparkSession, root: str) -> dict:
     }
 
 
+def _star_members(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All five dimensions and the fact's totals from one scan of the sales.
+
+    The distinct members of every dimension come from a single grouping-sets
+    aggregation, checkpointed once (it is small: one row per member), so the
+    checks below read the sales once instead of once per table.
+    """
+    members = checkpoint(M.dimension_members(clean_sales(spark, root)))
+    parts = M.split_dimension_members(members)
+    parts["time"] = M.dim_time_from_dates(parts.pop("dates"), clean_holidays(spark, root))
+    return parts
+
+
 def _dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     sales = clean_sales(spark, root)
     return {
@@ -277,9 +290,18 @@ def item_description_components(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
-    tables = _dimensions(spark, root)
-    tables["liquor_sales"] = fact(spark, root)
-    return Q.check_non_empty(tables)
+    parts = _star_members(spark, root)
+    counts = [
+        parts[t].agg(F.count(F.lit(1)).alias("observed")).select(F.lit(t).alias("table_name"), "observed")
+        for t in ["items", "vendors", "counties", "stores", "time"]
+    ]
+    counts.append(
+        parts["totals"].select(F.lit("liquor_sales").alias("table_name"), F.col("rows").alias("observed"))
+    )
+    union = counts[0]
+    for c in counts[1:]:
+        union = union.unionByName(c)
+    return Q.non_empty_report(union)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +309,12 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
-    tables = {"liquor_sales": fact(spark, root), **_dimensions(spark, root)}
+    """Invoice numbers pass through cleaning unchanged, so the fact's key is
+    checked on the raw column alone (a one-column scan); dimension keys on the
+    members of one grouping-sets pass."""
+    parts = _star_members(spark, root)
+    tables = {"liquor_sales": raw_sales(spark, root).select("invoice_number")}
+    tables.update({t: parts[t] for t in ["items", "vendors", "counties", "stores", "time"]})
     return Q.check_unique_key({name: (df, STAR_KEYS[name]) for name, df in tables.items()})
 
 
