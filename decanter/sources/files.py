@@ -15,7 +15,8 @@ from decanter.schema import SALES_COLUMNS
 def read_sales_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read headerless sales CSV by position as 24 text columns.
 
-    Every field stays text exactly as delivered (empty fields stay empty);
+    Every field stays text exactly as delivered, spaces included (an empty
+    unquoted field reads as NULL, a quoted ``""`` as empty text);
     ``decanter.operators.cleanse.cleanse_sales`` types it afterwards, so an
     invalid field becomes NULL without touching the rest of the row.
     """
@@ -26,6 +27,8 @@ def read_sales_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

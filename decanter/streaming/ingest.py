@@ -16,12 +16,13 @@ counts when its ``ingested_at`` is at most 14 days after its week's end.
 Spark's event-time watermark closes windows on event-time progress, which is
 a different rule, so the job keeps per-batch partial sums and emits a week's
 totals once the arrival clock (largest ``ingested_at`` seen) passes its close
-time.
+time. Lines that arrive out of order but still within the rule re-emit their
+week, so the latest emission of each week is always its full total.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -156,9 +157,14 @@ def weekly_totals_stream(
             now = previous
         _write_batch(s.createDataFrame([(now,)], "clock timestamp"), clock_path, batch_id)
 
+        # Emit weeks the clock has just passed, and re-emit closed weeks that
+        # this batch changed (lines that arrived out of order but still
+        # within the rule), so the latest emission of a week is its total.
         totals = s.read.parquet(partials_path).where(F.col(BATCH) <= batch_id)
+        touched = partial.select("week_start").distinct().withColumn("_touched", F.lit(True))
+        totals = totals.join(touched, "week_start", "left")
         closes = close_time(F.col("week_start"), close_after_days)
-        newly = F.lit(True) if previous is None else closes > F.lit(previous)
+        newly = F.lit(True) if previous is None else (closes > F.lit(previous)) | F.col("_touched").isNotNull()
         closed = totals.where((closes <= F.lit(now)) & newly) if now is not None else totals.limit(0)
         _write_batch(
             closed.groupBy("week_start", "county_number").agg(
@@ -175,9 +181,15 @@ def weekly_totals_stream(
 
 def read_weekly_totals(spark: SparkSession, out_path: str, closed_only: bool = False) -> DataFrame:
     """Weekly totals per ``week_start, county_number``: all counted lines, or
-    only the weeks already closed."""
+    only the weeks already closed (each at its latest emission)."""
     if closed_only:
-        return spark.read.parquet(f"{out_path}/closed").drop(BATCH)
+        closed = spark.read.parquet(f"{out_path}/closed")
+        latest = Window.partitionBy("week_start", "county_number").orderBy(F.col(BATCH).desc())
+        return (
+            closed.withColumn("_rn", F.row_number().over(latest))
+            .where("_rn = 1")
+            .select("week_start", "county_number", "lines", F.col("spend").cast("decimal(20,2)").alias("spend"))
+        )
     partials = spark.read.parquet(f"{out_path}/partials")
     return partials.groupBy("week_start", "county_number").agg(
         F.sum("lines").alias("lines"), F.sum("spend").cast("decimal(20,2)").alias("spend")
