@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from decanter.operators import analytics as A
 from decanter.operators import cleanse as C
+from decanter.operators import forecast as FC
 from decanter.operators import graph as G
 from decanter.operators import model as M
 from decanter.operators import profiling as P
 from decanter.operators import quality as Q
+from decanter.operators import segments as SG
 from decanter.plans import jobs as J
 from decanter.schema import FACT_COLUMNS, STAR_KEYS
 from decanter.session import checkpoint, work_path
@@ -285,6 +287,14 @@ def item_description_components(spark: SparkSession, root: str) -> DataFrame:
     return G.description_components(clean_sales(spark, root))
 
 
+def store_segments(spark: SparkSession, root: str) -> DataFrame:
+    return SG.store_segments(clean_sales(spark, root))
+
+
+def weekly_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return FC.weekly_spend_forecast(fact(spark, root), clean_holidays(spark, root))
+
+
 # --------------------------------------------------------------------------
 # Quality
 # --------------------------------------------------------------------------
