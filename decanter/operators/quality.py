@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decanter.functions import is_present, typed, utc_date, week_start
-from decanter.schema import ML_PER_GALLON, RAW_SALES_COLUMNS, SALES_SCHEMA, TYPED_SALES_COLUMNS
+from decanter.schema import (
+    ML_PER_GALLON,
+    RAW_SALES_COLUMNS,
+    SALES_COLUMNS,
+    SALES_SCHEMA,
+    TYPED_SALES_COLUMNS,
+)
 
 CHECK_SCHEMA = "table_name string, check_name string, column_name string, observed bigint, passed boolean"
 
@@ -294,3 +300,56 @@ def first_arrival_per_invoice(raw: DataFrame) -> DataFrame:
         .where("_rn = 1")
         .drop("_rn")
     )
+
+
+def invoice_corrections(raw: DataFrame) -> DataFrame:
+    """Invoices delivered with more than one content over the 24 sales fields.
+
+    One row per such invoice: the number of distinct contents (``versions``)
+    and delivered lines (``deliveries``); the delivery file, bottles and amount
+    of its first arrival (least ``ingested_at``, then ``source_file``) and of
+    its latest delivery (greatest ``ingested_at``, then ``source_file``), both
+    tie-broken by the smallest whole row; and ``changed_columns``, the sales
+    fields that differ between those two lines, in table order. These are the
+    invoices where first-arrival ingest and latest-delivery de-duplication keep
+    different lines.
+
+    All steps run in one window partitioned by invoice; an invoice has a
+    handful of lines, so no partition grows with the data.
+    """
+    cols = raw.columns
+    w = Window.partitionBy("invoice_number")
+    first = F.row_number().over(w.orderBy(
+        F.col("ingested_at").asc_nulls_first(), F.col("source_file").asc_nulls_first(), *_whole_row_order(cols)))
+    latest = F.row_number().over(w.orderBy(
+        F.col("ingested_at").desc_nulls_last(), F.col("source_file").desc_nulls_last(), *_whole_row_order(cols)))
+    content = F.struct(*[F.col(c) for c in SALES_COLUMNS])
+    ranked = raw.where(F.col("invoice_number").isNotNull()).select(
+        "*",
+        first.alias("_first"),
+        latest.alias("_latest"),
+        F.size(F.collect_set(content).over(w)).alias("versions"),
+        F.count(F.lit(1)).over(w).alias("deliveries"),
+    ).where(F.col("versions") > 1)
+    line = F.struct(*[F.col(c) for c in SALES_COLUMNS + ["source_file"]])
+    per = ranked.groupBy("invoice_number").agg(
+        F.max("versions").alias("versions"),
+        F.max("deliveries").alias("deliveries"),
+        F.max(F.when(F.col("_first") == 1, line)).alias("_f"),
+        F.max(F.when(F.col("_latest") == 1, line)).alias("_l"),
+    )
+    changed = F.concat_ws(",", *[
+        F.when(~F.equal_null(F.col(f"_f.{c}"), F.col(f"_l.{c}")), F.lit(c)) for c in SALES_COLUMNS
+    ])
+    return per.select(
+        "invoice_number",
+        "versions",
+        "deliveries",
+        F.col("_f.source_file").alias("first_source_file"),
+        F.col("_l.source_file").alias("latest_source_file"),
+        F.col("_f.bottles_sold").alias("first_bottles_sold"),
+        F.col("_l.bottles_sold").alias("latest_bottles_sold"),
+        F.col("_f.sales_usd").alias("first_sales_usd"),
+        F.col("_l.sales_usd").alias("latest_sales_usd"),
+        changed.alias("changed_columns"),
+    )

@@ -363,6 +363,10 @@ def dedup_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     return Q.latest_delivery_per_invoice(raw_sales(spark, root))
 
 
+def invoice_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return Q.invoice_corrections(raw_sales(spark, root))
+
+
 # --------------------------------------------------------------------------
 # Profiling
 # --------------------------------------------------------------------------

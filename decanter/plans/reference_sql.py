@@ -634,6 +634,27 @@ ITEM_DESCRIPTION_COMPONENTS = _with("clean_sales").replace("WITH ", "WITH RECURS
 SELECT comp.item AS item_number, comp.c AS component_id, sizes.items, COALESCE(descs.descriptions, 0) AS descriptions
 FROM comp JOIN sizes ON sizes.c = comp.c LEFT JOIN descs ON descs.c = comp.c"""
 
+_SALES_LIST = ", ".join(_SALES_COLS)
+
+INVOICE_CORRECTIONS = f"""
+WITH ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY invoice_number ORDER BY ingested_at, source_file,
+      {', '.join(c + ' ASC NULLS FIRST' for c in _RAW_COLS)}) AS rf,
+    row_number() OVER (PARTITION BY invoice_number ORDER BY ingested_at DESC, source_file DESC,
+      {', '.join(c + ' ASC NULLS FIRST' for c in _RAW_COLS)}) AS rl
+  FROM liquor_lines WHERE invoice_number IS NOT NULL),
+ counts AS (SELECT invoice_number, count(DISTINCT ({_SALES_LIST})) AS versions, count(*) AS deliveries
+            FROM liquor_lines WHERE invoice_number IS NOT NULL GROUP BY invoice_number)
+SELECT c.invoice_number, c.versions, c.deliveries, f.source_file AS first_source_file,
+       l.source_file AS latest_source_file, f.bottles_sold AS first_bottles_sold,
+       l.bottles_sold AS latest_bottles_sold, f.sales_usd AS first_sales_usd, l.sales_usd AS latest_sales_usd,
+       concat_ws(',', {', '.join(f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in _SALES_COLS)})
+         AS changed_columns
+FROM counts c JOIN ranked f ON f.invoice_number = c.invoice_number AND f.rf = 1
+JOIN ranked l ON l.invoice_number = c.invoice_number AND l.rl = 1
+WHERE c.versions > 1"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "cleanse_sales": CLEANSE_SALES,
@@ -687,6 +708,7 @@ REFERENCE_SQL = {
     "file_quality_report": FILE_QUALITY_REPORT,
     "late_lines_report": LATE_LINES_REPORT,
     "dedup_sales_lines": DEDUP_SALES_LINES,
+    "invoice_corrections": INVOICE_CORRECTIONS,
     "profile_shape": PROFILE_SHAPE,
     "profile_nulls": PROFILE_NULLS,
     "profile_numeric": PROFILE_NUMERIC,
