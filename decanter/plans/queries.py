@@ -164,8 +164,13 @@ def sales_without_county(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_wide(spark: SparkSession, root: str) -> DataFrame:
-    """The fact with every matching row of each dimension (left joins)."""
-    dims = _dimensions(spark, root)
+    """The fact with every matching row of each dimension (left joins).
+
+    The five dimensions come from one grouping-sets pass over the sales, so
+    the query reads the sales twice (members, fact) rather than six times;
+    Spark picks broadcast joins for the small dimensions at run time.
+    """
+    dims = _star_members(spark, root)
     out = fact(spark, root)
     for name in ["items", "vendors", "counties", "stores", "time"]:
         out = out.join(dims[name], STAR_KEYS[name], "left")

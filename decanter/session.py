@@ -30,15 +30,25 @@ def shared_dir(spark: SparkSession) -> str:
         return base.rstrip("/")
     if not _is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    key = spark.sparkContext.applicationId
+    try:
+        key = spark.sparkContext.applicationId
+    except Exception:
+        key = "local"
     if key not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="decanter-")
     return _LOCAL_FALLBACK[key]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, keeping any folder already set."""
-    sc = spark.sparkContext
+    """Make ``DataFrame.checkpoint()`` usable, keeping any folder already set.
+
+    Sessions without a driver-side context (Spark Connect) take the folder
+    from ``spark.checkpoint.dir`` on the server and are left as they are.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
 
