@@ -655,6 +655,50 @@ FROM counts c JOIN ranked f ON f.invoice_number = c.invoice_number AND f.rf = 1
 JOIN ranked l ON l.invoice_number = c.invoice_number AND l.rl = 1
 WHERE c.versions > 1"""
 
+_REST_COLS = [c for c in _CLEAN_COLS if c not in _FACT_COLS]
+
+
+def _time_over(dates: str) -> str:
+    return (
+        "SELECT d.sales_date, CAST(day(d.sales_date) AS INTEGER) AS day, CAST(week(d.sales_date) AS INTEGER) AS week, "
+        "CAST(month(d.sales_date) AS INTEGER) AS month, CAST(year(d.sales_date) AS INTEGER) AS year, "
+        "CAST(dayofweek(d.sales_date) + 1 AS INTEGER) AS weekday, h.holiday_name IS NOT NULL AS is_holiday, "
+        f"h.holiday_name FROM (SELECT DISTINCT sales_date FROM {dates}) d "
+        "LEFT JOIN hol_names h ON h.sales_date = d.sales_date"
+    )
+
+
+APPEND_WEEKLY = (
+    _with("fact", "dim_items", "dim_vendors", "dim_counties", "dim_stores", "dim_time", "weather")
+    + ", batch_staged AS (" + _staged("liquor_batch") + ")"
+    + ", batch_clean AS (" + _clean("batch_staged") + ")"
+    + """, batch_fact AS (SELECT b.*, w.climate_temp FROM batch_clean b LEFT JOIN weather w
+        ON w.year = year(b.sales_date) AND w.month = month(b.sales_date) AND w.county = b.county),
+ new_lines AS (SELECT * FROM batch_fact
+               WHERE invoice_number NOT IN (SELECT invoice_number FROM fact WHERE invoice_number IS NOT NULL)),
+ kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY invoice_number ORDER BY """
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in _FACT_COLS + ["climate_temp"] + _REST_COLS)
+    + """) AS rn FROM new_lines) WHERE rn = 1),
+ items2 AS (SELECT * FROM dim_items UNION SELECT item_number, description, category_name, bottle_volume, pack FROM kept),
+ vendors2 AS (SELECT * FROM dim_vendors UNION SELECT vendor_number, vendor_name FROM kept),
+ counties2 AS (SELECT * FROM dim_counties UNION SELECT county_number, county FROM kept),
+ stores2 AS (SELECT * FROM dim_stores UNION
+             SELECT store_number, store_name, address, city, zipcode, latitude, longitude FROM kept),
+ dates2 AS (SELECT sales_date FROM dim_time UNION SELECT sales_date FROM kept),
+ time2 AS (""" + _time_over("dates2") + """),
+ blocked AS (SELECT count(*) FILTER (WHERE invoice_number IS NULL) > 0 AS b FROM liquor_batch),
+ counts AS (
+   SELECT 'items' AS table_name, (SELECT count(*) FROM dim_items) AS before, (SELECT count(*) FROM items2) AS after
+   UNION ALL SELECT 'vendors', (SELECT count(*) FROM dim_vendors), (SELECT count(*) FROM vendors2)
+   UNION ALL SELECT 'counties', (SELECT count(*) FROM dim_counties), (SELECT count(*) FROM counties2)
+   UNION ALL SELECT 'stores', (SELECT count(*) FROM dim_stores), (SELECT count(*) FROM stores2)
+   UNION ALL SELECT 'time', (SELECT count(*) FROM dim_time), (SELECT count(*) FROM time2)
+   UNION ALL SELECT 'liquor_sales', (SELECT count(*) FROM fact), (SELECT count(*) FROM fact) + (SELECT count(*) FROM kept))
+SELECT table_name, CASE WHEN (SELECT b FROM blocked) THEN before ELSE after END AS row_count,
+       CASE WHEN (SELECT b FROM blocked) THEN 0 ELSE after - before END AS added
+FROM counts"""
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "cleanse_sales": CLEANSE_SALES,
@@ -715,6 +759,7 @@ REFERENCE_SQL = {
     "profile_distinct_values": PROFILE_DISTINCT_VALUES,
     "find_label_variants": FIND_LABEL_VARIANTS,
     "star_schema_build": STAR_SCHEMA_BUILD,
+    "append_weekly": APPEND_WEEKLY,
     "sink_partitioned": SINK_PARTITIONED,
     "stream_ingest_sales": STREAM_INGEST_SALES,
     "stream_weekly_county_totals": STREAM_WEEKLY_COUNTY_TOTALS,
