@@ -34,7 +34,7 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
-def _one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame to every row of ``df``.
 
     An equi-join on a constant key against the broadcast single row: the
@@ -517,7 +517,7 @@ def holiday_sales_by_name(fact: DataFrame, holidays: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"), F.sum("spend").cast(SPEND).alias("spend")
     )
     per = per.withColumn("mean_daily_spend", _ratio(F.col("spend"), F.col("days")))
-    return _one_row_join(per, baseline).select(
+    return attach_one_row(per, baseline).select(
         "holiday_name",
         "days",
         "spend",

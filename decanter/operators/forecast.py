@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decanter.functions import week_start
-from decanter.operators.analytics import _one_row_join, weekly_county_spend
+from decanter.operators.analytics import attach_one_row, weekly_county_spend
 from decanter.operators.model import LOOKUP_MAX_ROWS
 from decanter.session import bounded_broadcast, checkpoint
 
@@ -112,7 +112,7 @@ def forecast_frame(fact: DataFrame, holidays: DataFrame) -> DataFrame:
     normals = checkpoint(_temperature_normals(fact))
     rows = _expand(_origin_features(weekly), normals, _holiday_weeks(holidays))
     overall = normals.agg(F.avg("normal_temp").alias("_overall"))
-    rows = _one_row_join(rows, overall)
+    rows = attach_one_row(rows, overall)
     return checkpoint(
         rows.withColumn("normal_temp", F.coalesce("normal_temp", "_overall", F.lit(0.0))).drop("_overall")
     )

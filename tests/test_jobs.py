@@ -126,3 +126,18 @@ def test_partitioned_sink_replaces_partitions(spark, inputs, scratch):
     month = spark.read.parquet(f"{out}/year={y}/month={m}")
     assert month.count() == n
     assert month.where((F.year("sales_date") != y) | (F.month("sales_date") != m)).count() == 0
+
+
+def test_written_tables_answer_sql_through_views(spark, inputs, scratch):
+    from decanter.operators import analytics as A
+    from decanter.sources import register_views
+
+    out = os.path.join(scratch, "star")
+    J.build_star_schema(spark, inputs["raw"], inputs["holidays"], inputs["weather"], out)
+    register_views(J.read_star_schema(spark, out))
+    by_sql = spark.sql("""
+        SELECT c.county, CAST(sum(f.sales_usd) AS DECIMAL(20,2)) AS total_spend
+        FROM liquor_sales f LEFT JOIN counties c ON c.county_number = f.county_number
+        GROUP BY c.county ORDER BY total_spend DESC NULLS LAST, county ASC NULLS LAST LIMIT 5""").collect()
+    by_library = A.top_counties_by_spend_from_sales(C.cleanse_sales(inputs["raw"])).collect()
+    assert [tuple(r) for r in by_sql] == [tuple(r) for r in by_library]
