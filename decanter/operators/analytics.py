@@ -375,18 +375,19 @@ def rolling_weekly_spend(fact: DataFrame, weeks: int = 4) -> DataFrame:
 
 
 def year_over_year_county_spend(fact: DataFrame) -> DataFrame:
-    """Each county's yearly spend, the year before, and the growth ratio."""
+    """Each county's yearly spend, the year before, and the growth ratio.
+
+    The previous year comes from ``lag`` in a per-county window over the
+    yearly sums, kept only when it is the calendar year just before.
+    """
     yearly = (
         fact.where(F.col("county_number").isNotNull() & F.col("sales_date").isNotNull())
         .groupBy("county_number", F.year("sales_date").alias("year"))
         .agg(F.sum("sales_usd").alias("spend"))
     )
-    prior = yearly.select(
-        "county_number",
-        (F.col("year") + 1).alias("year"),
-        F.col("spend").alias("prior_spend"),
-    )
-    out = yearly.join(prior, ["county_number", "year"], "left")
+    w = Window.partitionBy("county_number").orderBy("year")
+    prior = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("spend").over(w))
+    out = yearly.withColumn("prior_spend", prior)
     return out.select(
         "county_number",
         "year",
