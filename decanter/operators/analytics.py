@@ -13,11 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decanter.functions import week_start
-from decanter.operators.model import (
-    LOOKUP_MAX_ROWS,
-    attach_weather,
-    first_by_order,
-)
+from decanter.operators.model import LOOKUP_MAX_ROWS, attach_weather
 from decanter.schema import ITEM_COLUMNS
 from decanter.session import bounded_broadcast, checkpoint
 
@@ -110,6 +106,21 @@ def top_counties_by_spend_from_sales(sales: DataFrame, k: int = 5) -> DataFrame:
     ).limit(k)
 
 
+def _latest_with_totals(pre: DataFrame, key: str, order: list[Column], sums: dict[str, str]) -> DataFrame:
+    """Per ``key``: the first pre-aggregated row by ``order`` plus totals of
+    ``sums`` (output name -> input column), in one window pass that shares
+    its partitioning, so the input is computed once."""
+    w = Window.partitionBy(key)
+    return (
+        pre.select(
+            "*",
+            *[F.sum(src).over(w).alias(out) for out, src in sums.items()],
+            F.row_number().over(w.orderBy(*order)).alias("_rn"),
+        )
+        .where("_rn = 1")
+    )
+
+
 def top_stores_by_spend(sales: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stores with the largest spend, with the name and city of
     their latest sale (NULL dates oldest; ties to the smallest name, city)."""
@@ -122,21 +133,14 @@ def top_stores_by_spend(sales: DataFrame, k: int = 10) -> DataFrame:
             F.count(F.lit(1)).alias("_lines"),
         )
     )
-    names = first_by_order(
-        pre,
-        "store_number",
-        [
-            F.col("_last").desc_nulls_last(),
-            F.col("store_name").asc_nulls_first(),
-            F.col("city").asc_nulls_first(),
-        ],
-    ).select("store_number", "store_name", "city")
-    totals = pre.groupBy("store_number").agg(
-        F.sum("_lines").alias("lines"), F.sum("_spend").cast(SPEND).alias("spend")
-    )
+    order = [
+        F.col("_last").desc_nulls_last(),
+        F.col("store_name").asc_nulls_first(),
+        F.col("city").asc_nulls_first(),
+    ]
+    best = _latest_with_totals(pre, "store_number", order, {"lines": "_lines", "_total": "_spend"})
     return (
-        totals.join(names, "store_number")
-        .select("store_number", "store_name", "city", "lines", "spend")
+        best.select("store_number", "store_name", "city", "lines", F.col("_total").cast(SPEND).alias("spend"))
         .orderBy(F.col("spend").desc_nulls_last(), F.col("store_number").asc())
         .limit(k)
     )
@@ -150,15 +154,10 @@ def top_vendors_by_spend(sales: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("vendor_number", "vendor_name")
         .agg(F.max("sales_date").alias("_last"), F.sum("sales_usd").alias("_spend"))
     )
-    names = first_by_order(
-        pre,
-        "vendor_number",
-        [F.col("_last").desc_nulls_last(), F.col("vendor_name").asc_nulls_last()],
-    ).select("vendor_number", "vendor_name")
-    totals = pre.groupBy("vendor_number").agg(F.sum("_spend").cast(SPEND).alias("spend"))
+    order = [F.col("_last").desc_nulls_last(), F.col("vendor_name").asc_nulls_last()]
+    best = _latest_with_totals(pre, "vendor_number", order, {"_total": "_spend"})
     return (
-        totals.join(names, "vendor_number")
-        .select("vendor_number", "vendor_name", "spend")
+        best.select("vendor_number", "vendor_name", F.col("_total").cast(SPEND).alias("spend"))
         .orderBy(F.col("spend").desc_nulls_last(), F.col("vendor_number").asc())
         .limit(k)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decanter.functions import calendar_parts
@@ -143,7 +143,7 @@ def dimension_members(sales: DataFrame) -> DataFrame:
     item, vendor, county, store and date combinations, and the grand total
     (set ``()``) with the row count and the NULL invoice count that the
     quality checks need. The aggregation is partial on the map side, so only
-    each task's distinct members are shuffled. ``_set`` tells the sets apart.
+    each task's distinct members are shuffled. ``_gid`` tells the sets apart.
     """
     sets = list(_DIMENSION_SETS.values())
     all_cols = list(dict.fromkeys(c for cols in sets for c in cols))
@@ -220,11 +220,3 @@ def dim_stores_latest(sales: DataFrame) -> DataFrame:
 
 def dim_vendors_latest(sales: DataFrame) -> DataFrame:
     return latest_attributes(sales, "vendor_number", VENDOR_COLUMNS[1:])
-
-
-def first_by_order(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key by ``order``. Meant for frames already
-    reduced to a few rows per key."""
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -1,9 +1,8 @@
 """Profiling of staged inputs as distributed aggregates.
 
 Each profile is one scan per table: every column's statistics are computed in
-a single ``agg`` and turned into rows with ``stack``. Exact quartiles work on
-value counts per column, so the sort behind them sees each distinct value
-once and each column is its own group, merged in parallel with the others.
+a single aggregation and turned into rows with ``stack``; numeric summaries
+group ``(column, value)`` rows by column, so columns merge in parallel.
 """
 
 from __future__ import annotations
@@ -76,56 +75,11 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
-def _moments(name: str, df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """count, mean, std, min, max of each numeric column in one scan."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(_quote(c))
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).cast("double").alias(f"mean{i}"),
-            F.stddev_samp(x).cast("double").alias(f"std{i}"),
-            F.min(x).cast("double").alias(f"min{i}"),
-            F.max(x).cast("double").alias(f"max{i}"),
-        ]
-    stack = ", ".join(f"{_sql_text(c)}, n{i}, mean{i}, std{i}, min{i}, max{i}" for i, c in enumerate(cols))
-    return df.agg(*aggs).selectExpr(
-        f"{_sql_text(name)} as table_name",
-        f"stack({len(cols)}, {stack}) as (column_name, count, mean, std, min, max)",
-    )
-
-
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_name, value)`` rows of the non-NULL values, as doubles."""
+    """``(column_name, value)`` rows, values as doubles, NULLs kept so that
+    every column forms a group."""
     stack = ", ".join(f"{_sql_text(c)}, cast({_quote(c)} as double)" for c in cols)
-    return df.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, value)").where(
-        F.col("value").isNotNull()
-    )
-
-
-def _exact_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Quartiles by linear interpolation (position (n-1)q), exact.
-
-    Values are first counted per ``(column, value)`` with a map-side partial
-    aggregation; the interpolating percentile then merges value counts, one
-    group per column, so repeated values cost nothing and columns run in
-    parallel.
-    """
-    counts = _long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_f"))
-    q = counts.groupBy("column_name").agg(
-        F.percentile(F.col("value"), QUARTILES, F.col("_f")).alias("_q")
-    )
-    return q.select("column_name", *[F.col("_q")[i].alias(p) for i, p in enumerate(["p25", "p50", "p75"])])
-
-
-def _approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int) -> DataFrame:
-    """Quartiles from mergeable quantile sketches, one scan, bounded memory."""
-    aggs = [F.percentile_approx(F.col(_quote(c)).cast("double"), QUARTILES, accuracy).alias(f"q{i}")
-            for i, c in enumerate(cols)]
-    stack = ", ".join(f"{_sql_text(c)}, q{i}" for i, c in enumerate(cols))
-    return df.agg(*aggs).selectExpr(f"stack({len(cols)}, {stack}) as (column_name, _q)").select(
-        "column_name", *[F.col("_q")[i].alias(p) for i, p in enumerate(["p25", "p50", "p75"])]
-    )
+    return df.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, value)")
 
 
 PROFILE_COLUMNS = ["table_name", "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
@@ -134,17 +88,38 @@ PROFILE_COLUMNS = ["table_name", "column_name", "count", "mean", "std", "min", "
 def profile_numeric(tables: Mapping[str, DataFrame], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each numeric column.
 
-    ``exact`` interpolates quartiles like pandas' ``describe``; otherwise they
-    are sketch values within ``1/accuracy`` of the requested rank.
+    One scan per table, turned into ``(column, value)`` rows and aggregated
+    per column, so columns are summarized in parallel. ``exact`` quartiles
+    interpolate at position (n-1)q like pandas' ``describe``; Spark's
+    ``percentile`` counts values map-side, so its state is the column's
+    distinct values. Otherwise quartiles come from mergeable sketches within
+    ``1/accuracy`` of the requested rank, in bounded memory.
     """
     frames = []
     for name, df in tables.items():
         cols = numeric_columns(df)
         if not cols:
             continue
-        moments = _moments(name, df, cols)
-        quart = _exact_quartiles(df, cols) if exact else _approx_quartiles(df, cols, accuracy)
-        frames.append(moments.join(quart, "column_name", "left").select(*PROFILE_COLUMNS))
+        v = F.col("value")
+        quart = F.percentile(v, QUARTILES) if exact else F.percentile_approx(v, QUARTILES, accuracy)
+        agg = _long_values(df, cols).groupBy("column_name").agg(
+            F.count(v).alias("count"),
+            F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"),
+            quart.alias("_q"),
+            F.max(v).alias("max"),
+        )
+        frames.append(agg.select(
+            F.lit(name).alias("table_name"),
+            "column_name",
+            "count",
+            "mean",
+            "std",
+            "min",
+            *[F.col("_q")[i].cast("double").alias(p) for i, p in enumerate(["p25", "p50", "p75"])],
+            "max",
+        ))
     return _union(frames)
 
 
