@@ -182,6 +182,27 @@ def split_dimension_members(members: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+def member_counts(members: DataFrame) -> dict[str, int]:
+    """Row counts of each set of ``dimension_members`` (``items`` ...
+    ``dates``), plus ``rows`` and ``null_invoices`` of the fact, from one
+    small aggregation over the members."""
+    sets = list(_DIMENSION_SETS.items())
+    all_cols = list(dict.fromkeys(c for _, cols in sets for c in cols))
+    n = len(all_cols)
+    gid = {sum(1 << (n - 1 - i) for i, c in enumerate(all_cols) if c not in cols): name for name, cols in sets}
+    total_gid = (1 << n) - 1
+    out = {name: 0 for name, _ in sets}
+    out.update(rows=0, null_invoices=0)
+    for r in members.groupBy("_gid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_rows").alias("rows"), F.sum("_null_invoices").alias("nulls")
+    ).collect():
+        if r["_gid"] == total_gid:
+            out.update(rows=r["rows"], null_invoices=r["nulls"])
+        elif r["_gid"] in gid:
+            out[gid[r["_gid"]]] = r["n"]
+    return out
+
+
 # --------------------------------------------------------------------------
 # Latest attributes per key
 # --------------------------------------------------------------------------

@@ -22,6 +22,7 @@ from decanter.operators.model import (
     dim_vendors,
     dimension_members,
     fact_sales,
+    member_counts,
     split_dimension_members,
 )
 from decanter.operators.quality import failed_checks, non_empty_report, not_null_report
@@ -94,10 +95,10 @@ def build_star_schema(
         "time": time,
     }
 
-    counts = {name: df.count() for name, df in dims.items()}
-    totals = parts["totals"].first()
-    fact_rows = totals["rows"] if totals else 0
-    null_invoices = totals["null_invoices"] if totals else 0
+    member = member_counts(members)
+    counts = {name: member[name] for name in ("items", "vendors", "counties", "stores")}
+    counts["time"] = time.count()
+    fact_rows, null_invoices = member["rows"], member["null_invoices"]
     counts["liquor_sales"] = fact_rows
 
     count_rows = spark.createDataFrame(
