@@ -264,41 +264,44 @@ def _whole_row_order(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def latest_delivery_per_invoice(raw: DataFrame) -> DataFrame:
-    """The most recently delivered raw line of each non-NULL invoice.
+def collapse_copies(raw: DataFrame) -> DataFrame:
+    """Distinct rows with ``_copies``, the number of identical rows.
 
-    Latest ``ingested_at``, then greatest ``source_file``, then the smallest
-    whole row. Invoices are nearly unique, so the window partitions are a few
-    rows each and hash evenly; no key is hot.
+    The aggregation combines copies on the map side, so a row repeated a
+    million times costs one row after the shuffle; windows over invoice
+    numbers then never see a hot group of copies in one task.
     """
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def _first_per_invoice(raw: DataFrame, order: list[Column]) -> DataFrame:
     cols = raw.columns
-    w = Window.partitionBy("invoice_number").orderBy(
-        F.col("ingested_at").desc_nulls_last(),
-        F.col("source_file").desc_nulls_last(),
-        *_whole_row_order(cols),
-    )
+    w = Window.partitionBy("invoice_number").orderBy(*order, *_whole_row_order(cols))
     return (
-        raw.where(F.col("invoice_number").isNotNull())
+        collapse_copies(raw.where(F.col("invoice_number").isNotNull()))
         .withColumn("_rn", F.row_number().over(w))
         .where("_rn = 1")
-        .drop("_rn")
+        .select(*cols)
+    )
+
+
+def latest_delivery_per_invoice(raw: DataFrame) -> DataFrame:
+    """The most recently delivered raw line of each non-NULL invoice.
+
+    Latest ``ingested_at``, then greatest ``source_file``, then the smallest
+    whole row. Identical copies are collapsed first, so each window partition
+    holds one invoice's distinct versions.
+    """
+    return _first_per_invoice(
+        raw, [F.col("ingested_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
     )
 
 
 def first_arrival_per_invoice(raw: DataFrame) -> DataFrame:
     """The earliest-arriving raw line of each non-NULL invoice: least
     ``ingested_at``, then least ``source_file``, then the smallest row."""
-    cols = raw.columns
-    w = Window.partitionBy("invoice_number").orderBy(
-        F.col("ingested_at").asc_nulls_first(),
-        F.col("source_file").asc_nulls_first(),
-        *_whole_row_order(cols),
-    )
-    return (
-        raw.where(F.col("invoice_number").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .where("_rn = 1")
-        .drop("_rn")
+    return _first_per_invoice(
+        raw, [F.col("ingested_at").asc_nulls_first(), F.col("source_file").asc_nulls_first()]
     )
 
 
@@ -314,8 +317,8 @@ def invoice_corrections(raw: DataFrame) -> DataFrame:
     invoices where first-arrival ingest and latest-delivery de-duplication keep
     different lines.
 
-    All steps run in one window partitioned by invoice; an invoice has a
-    handful of lines, so no partition grows with the data.
+    Identical copies are collapsed first (map-side), then one window
+    partitioned by invoice sees each invoice's distinct versions only.
     """
     cols = raw.columns
     w = Window.partitionBy("invoice_number")
@@ -324,12 +327,12 @@ def invoice_corrections(raw: DataFrame) -> DataFrame:
     latest = F.row_number().over(w.orderBy(
         F.col("ingested_at").desc_nulls_last(), F.col("source_file").desc_nulls_last(), *_whole_row_order(cols)))
     content = F.struct(*[F.col(c) for c in SALES_COLUMNS])
-    ranked = raw.where(F.col("invoice_number").isNotNull()).select(
+    ranked = collapse_copies(raw.where(F.col("invoice_number").isNotNull())).select(
         "*",
         first.alias("_first"),
         latest.alias("_latest"),
         F.size(F.collect_set(content).over(w)).alias("versions"),
-        F.count(F.lit(1)).over(w).alias("deliveries"),
+        F.sum("_copies").over(w).alias("deliveries"),
     ).where(F.col("versions") > 1)
     line = F.struct(*[F.col(c) for c in SALES_COLUMNS + ["source_file"]])
     per = ranked.groupBy("invoice_number").agg(
