@@ -25,7 +25,7 @@ from decanter.operators.model import (
     member_counts,
     split_dimension_members,
 )
-from decanter.operators.quality import failed_checks, non_empty_report, not_null_report
+from decanter.operators.quality import collapse_copies, failed_checks, non_empty_report, not_null_report
 from decanter.schema import CLEAN_SALES_COLUMNS, FACT_COLUMNS, RAW_SALES_COLUMNS, STAR_TABLES
 from decanter.session import bounded_broadcast, checkpoint
 from decanter.sources.sinks import path_exists, write_partitioned, write_table
@@ -150,7 +150,7 @@ def _new_batch_lines(
     clean = attach_weather(cleanse_sales(raw_batch), weather)
     keys = bounded_broadcast(clean.select("invoice_number").distinct(), BATCH_KEYS_MAX_ROWS)
     loaded = fact.select("invoice_number").join(keys, "invoice_number", "left_semi").distinct()
-    new = clean.join(loaded, "invoice_number", "left_anti")
+    new = collapse_copies(clean.join(loaded, "invoice_number", "left_anti")).drop("_copies")
     rest = [c for c in CLEAN_SALES_COLUMNS if c not in FACT_COLUMNS]
     order = [F.col(c).asc_nulls_first() for c in FACT_COLUMNS + rest]
     w = Window.partitionBy("invoice_number").orderBy(*order)
