@@ -141,3 +141,18 @@ def test_written_tables_answer_sql_through_views(spark, inputs, scratch):
         GROUP BY c.county ORDER BY total_spend DESC NULLS LAST, county ASC NULLS LAST LIMIT 5""").collect()
     by_library = A.top_counties_by_spend_from_sales(C.cleanse_sales(inputs["raw"])).collect()
     assert [tuple(r) for r in by_sql] == [tuple(r) for r in by_library]
+
+
+def test_command_line_build_append_and_query(spark, data_dir, scratch):
+    from decanter.__main__ import main
+
+    tables = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "warehouse")
+    assert main(["build", "--tables", tables, "--out", out], spark=spark) == 0
+    before = spark.read.parquet(f"{out}/liquor_sales").count()
+    assert main(["append", "--tables", tables, "--out", out], spark=spark) == 0
+    assert spark.read.parquet(f"{out}/liquor_sales").count() > before
+    result = os.path.join(scratch, "top")
+    assert main(["query", "top_counties_by_spend", "--tables", tables, "--out", result], spark=spark) == 0
+    assert spark.read.parquet(result).columns == ["county", "total_spend"]
+    assert main(["query", "no_such_query", "--tables", tables], spark=spark) == 2
