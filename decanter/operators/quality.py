@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decanter.functions import is_present, typed, utc_date, week_start
+from decanter.operators.cleanse import cleanse_sales
 from decanter.schema import (
     ML_PER_GALLON,
     RAW_SALES_COLUMNS,
@@ -197,6 +198,14 @@ def quarantine_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def quarantine_to_tables(raw: DataFrame, quarantine_path: str, clean_path: str) -> None:
+    """Write bad lines with reasons to ``quarantine_path`` and the good lines,
+    cleaned by ``cleanse_sales``, to ``clean_path``; both replace earlier runs."""
+    good, bad = quarantine_sales(raw)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    cleanse_sales(good, keep_delivery=True).write.mode("overwrite").parquet(clean_path)
+
+
 def delay_days() -> Column:
     """Days from the typed sales date to the UTC date the line was ingested."""
     return F.datediff(utc_date("ingested_at"), typed("sales_date", _TYPES["sales_date"]))

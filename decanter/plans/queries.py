@@ -342,12 +342,11 @@ def validate_sales_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Write the bad lines, with reasons, to a quarantine table and return it;
-    the good lines are what cleaning reads (see ``quarantined_clean_sales``)."""
-    _, bad = Q.quarantine_sales(raw_sales(spark, root))
-    path = work_path(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write the bad lines, with reasons, to a quarantine table and the good
+    lines, cleaned, to a table beside it; return the quarantine table."""
+    base = work_path(spark, "quarantine")
+    Q.quarantine_to_tables(raw_sales(spark, root), f"{base}/quarantine", f"{base}/clean_sales")
+    return spark.read.parquet(f"{base}/quarantine")
 
 
 def quarantined_clean_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -298,3 +298,13 @@ def test_approx_quartiles_rank_bound(spark, data_dir):
             hi = sum(1 for x in vals if x <= v)
             assert v in vals
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r.column_name, q)
+
+
+def test_quarantine_tables_split_the_input(spark, scratch):
+    df = raw(spark, {"invoice_number": "a"}, {"invoice_number": "b", "zipcode": "1-2"}, {"invoice_number": "c"})
+    Q.quarantine_to_tables(df, f"{scratch}/bad", f"{scratch}/good")
+    bad = spark.read.parquet(f"{scratch}/bad").collect()
+    good = spark.read.parquet(f"{scratch}/good").collect()
+    assert [r.invoice_number for r in bad] == ["b"] and bad[0].reason == "zipcode"
+    assert sorted(r.invoice_number for r in good) == ["a", "c"]
+    assert good[0].county == "Bel Harrow"
