@@ -308,3 +308,21 @@ def test_quarantine_tables_split_the_input(spark, scratch):
     assert [r.invoice_number for r in bad] == ["b"] and bad[0].reason == "zipcode"
     assert sorted(r.invoice_number for r in good) == ["a", "c"]
     assert good[0].county == "Bel Harrow"
+
+
+@pytest.mark.parametrize("accuracy", [50, 400])
+def test_exact_quartiles_through_sketch_brackets(spark, data_dir, accuracy):
+    import duckdb
+
+    from decanter.operators.cleanse import stage_sales
+    from decanter.plans.reference_sql import PROFILE_NUMERIC
+    from tests.conftest import assert_same_rows
+
+    root = f"{data_dir}/sf0.01"
+    staged = stage_sales(spark.read.parquet(f"{root}/liquor_lines.parquet"))
+    weather = spark.read.parquet(f"{root}/county_weather.parquet")
+    got = P.profile_numeric({"staged_sales": staged, "county_weather": weather}, accuracy=accuracy)
+    con = duckdb.connect()
+    for t in ("liquor_lines", "county_weather"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    assert_same_rows(got.collect(), con.execute(PROFILE_NUMERIC).fetchall(), label=f"accuracy {accuracy}")
