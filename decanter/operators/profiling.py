@@ -164,14 +164,27 @@ def _exact_quartiles(long: DataFrame, counts: dict[str, int], accuracy: int) ->
     return out
 
 
-def profile_numeric(tables: Mapping[str, DataFrame], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+# A table with at most this many rows has at most this many distinct values
+# per column, which one task can hold for Spark's exact ``percentile``.
+IN_MEMORY_MAX_ROWS = 5_000_000
+
+
+def profile_numeric(
+    tables: Mapping[str, DataFrame],
+    exact: bool = True,
+    accuracy: int = 10_000,
+    in_memory_max_rows: int = IN_MEMORY_MAX_ROWS,
+) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each numeric column.
 
     Values are turned into ``(column, value)`` rows and aggregated per
     column, so columns are summarized in parallel. ``exact`` quartiles
-    interpolate at position (n-1)q like pandas' ``describe`` and are found
-    with bounded memory (see ``_exact_quartiles``); otherwise they come from
-    mergeable sketches within ``1/accuracy`` of the requested rank.
+    interpolate at position (n-1)q like pandas' ``describe``. A table of at
+    most ``in_memory_max_rows`` rows (counted from file metadata) gets them
+    in the same single pass from Spark's ``percentile``; a larger one uses
+    the bounded-memory bracket method of ``_exact_quartiles``. Without
+    ``exact``, quartiles come from mergeable sketches within ``1/accuracy``
+    of the requested rank.
     """
     frames = []
     for name, df in tables.items():
@@ -187,8 +200,9 @@ def profile_numeric(tables: Mapping[str, DataFrame], exact: bool = True, accurac
             F.min(v).alias("min"),
             F.max(v).alias("max"),
         ]
-        if not exact:
-            aggs.append(F.percentile_approx(v, QUARTILES, accuracy).alias("_q"))
+        if not exact or df.count() <= in_memory_max_rows:
+            q = F.percentile(v, QUARTILES) if exact else F.percentile_approx(v, QUARTILES, accuracy)
+            aggs.append(q.alias("_q"))
             summary = long.groupBy("column_name").agg(*aggs)
             quart = [F.col("_q")[i].cast("double").alias(p) for i, p in enumerate(NAMES)]
             frames.append(summary.select(F.lit(name).alias("table_name"), "column_name", "count", "mean", "std",

@@ -321,7 +321,8 @@ def test_exact_quartiles_through_sketch_brackets(spark, data_dir, accuracy):
     root = f"{data_dir}/sf0.01"
     staged = stage_sales(spark.read.parquet(f"{root}/liquor_lines.parquet"))
     weather = spark.read.parquet(f"{root}/county_weather.parquet")
-    got = P.profile_numeric({"staged_sales": staged, "county_weather": weather}, accuracy=accuracy)
+    got = P.profile_numeric({"staged_sales": staged, "county_weather": weather}, accuracy=accuracy,
+                            in_memory_max_rows=0)
     con = duckdb.connect()
     for t in ("liquor_lines", "county_weather"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
