@@ -1,9 +1,9 @@
 """Near-duplicate documents by a set similarity join over chosen paths.
 
-Documents are sets of five-word shingles, and each set gets 64 minwise tokens.
+Documents are sets of five-word shingles, and each set gets 128 minwise tokens.
 Independent trees sort the sets into nodes: a set follows the value of its
 token at the positions that a node has chosen, so two sets stay together as
-often as they are alike. In each node all sets are compared with one pivot,
+often as they are alike. In each node all sets are compared with a few pivots,
 small nodes are compared exhaustively, and large nodes whose sets are not yet
 known to belong together branch again by further tokens. What is still large
 after the last level is compared exhaustively too, in blocks.
@@ -29,11 +29,15 @@ from decanter.session import stored
 
 SIMILARITY_PERCENT = 75
 
-# Minwise tokens per set. Two sets of similarity 0.75 share 48 of them on
-# average and fewer than 29 once in about a million times, so pairs with fewer
-# need no look at their full sets.
-TOKENS = 64
-MIN_SHARED = 29
+# Minwise tokens per set. Two sets of similarity 0.75 share 96 of them on
+# average, and fewer than 75 once in tens of thousands of times: such pairs
+# need no look at their full sets. Those from 92 on are looked at first.
+TOKENS = 128
+MIN_SHARED = 75
+LIKELY_SHARED = 92
+
+# Sets of a node that all others are compared with.
+PIVOTS = 4
 
 # Independent trees. A pair of similarity 0.75 misses the first node of a tree
 # in one of four cases, and those of all trees in one of a million.
@@ -45,6 +49,8 @@ LEVELS = 4
 # Sets compared with each other in one go.
 SMALL_NODE = 64
 
+_PAIRS = "a bigint, b bigint, shared bigint"
+
 _multipliers = np.random.default_rng(7).integers(0, 1 << 31, TOKENS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -86,15 +92,27 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
+def _sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, TOKENS)
+
+
 def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left == right).sum(axis=-1)
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose sketches share enough tokens."""
+    """Members and those pivots of their node that share enough tokens with them."""
     for batch in batches:
-        sketches = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, TOKENS) for c in (2, 3)]
-        yield batch.filter(pa.array(_shared(*sketches) >= MIN_SHARED)).select([0, 1])
+        out = {"a": [], "b": [], "shared": []}
+        ids, members = batch.column(0).to_numpy(), _sketches(batch.column(1))
+        for column in batch.columns[2:]:
+            pivots, others = column.field("id").to_numpy(), _sketches(column.field("sketch"))
+            shared = _shared(members, others)
+            hits = (shared >= MIN_SHARED) & (ids != pivots)
+            out["a"].append(np.minimum(ids, pivots)[hits])
+            out["b"].append(np.maximum(ids, pivots)[hits])
+            out["shared"].append(shared[hits])
+        yield pa.RecordBatch.from_pydict({name: np.concatenate(parts) for name, parts in out.items()})
 
 
 def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,13 +122,15 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ids = np.array([m["id"] for m in members])
             groups = np.array([m["component"] for m in members])
             sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint8).reshape(-1, TOKENS)
-            a, b = [], []
+            a, b, agreed = [], [], []
             for i in range(len(ids) - 1):
-                hits = np.flatnonzero((groups[i + 1:] != groups[i]) & (_shared(sketches[i + 1:], sketches[i]) >= MIN_SHARED))
+                shared = _shared(sketches[i + 1:], sketches[i])
+                hits = np.flatnonzero((groups[i + 1:] != groups[i]) & (shared >= MIN_SHARED))
                 a += [ids[i]] * len(hits)
                 b += ids[i + 1 + hits].tolist()
+                agreed += shared[hits].tolist()
             if a:
-                yield pa.RecordBatch.from_arrays([np.minimum(a, b), np.maximum(a, b)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([np.minimum(a, b), np.maximum(a, b), np.array(agreed)], ["a", "b", "shared"])
 
 
 def _exhaustive_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -127,17 +147,17 @@ def _exhaustive_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
         .groupBy("node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .agg(F.collect_list(F.struct("id", "component", "sketch")).alias("members"))
         .select("members")
-        .mapInArrow(_compare_nodes, "a bigint, b bigint")
+        .mapInArrow(_compare_nodes, _PAIRS)
     )
 
 
 def _pivot_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set with the least of its node, if they share enough tokens."""
-    pivots = members.groupBy("node").agg(F.min("id").alias("a"))
-    pairs = members.join(pivots, "node").where("id != a").select("a", F.col("id").alias("b")).distinct()
-    for name in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}")), name)
-    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike, "a bigint, b bigint")
+    """Each set with the pivots of its node, if they share enough tokens."""
+    rows = members.join(sets.select("id", "sketch"), "id")
+    pivots = rows.groupBy("node").agg(*[
+        F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("order"), "id", "sketch")).alias(f"pivot_{i}") for i in range(PIVOTS)
+    ])
+    return rows.join(pivots, "node").drop("node").mapInArrow(_alike, _PAIRS).distinct()
 
 
 def _branched(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -167,6 +187,59 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
     return pairs.where(100 * common >= percent * union).select("a", "b").distinct()
 
 
+class _Groups:
+    """Confirmed links so far, and the groups that they form.
+
+    Pairs that are likely to be links are confirmed at once. The others wait:
+    by the end most of them are in one group anyway and need no look.
+    """
+
+    def __init__(self, texts: DataFrame, percent: int):
+        self.texts, self.percent = texts, percent
+        self.shingles = self.links = self.waiting = self.components = None
+
+    def label(self, rows: DataFrame, name: str, label: str) -> DataFrame:
+        """``rows`` with the group of the set in column ``name``, which may be the set alone."""
+        if self.components is None:
+            return rows.withColumn(label, F.col(name))
+        own = self.components.select(F.col("node").alias(name), F.col("component").alias("_group"))
+        return rows.join(own, name, "left").withColumn(label, F.coalesce("_group", name)).drop("_group")
+
+    def _apart(self, pairs: DataFrame) -> DataFrame:
+        return self.label(self.label(pairs, "a", "group_a"), "b", "group_b").where("group_a != group_b").select("a", "b")
+
+    def _confirm(self, pairs: DataFrame) -> None:
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        if self.shingles is not None:
+            needed = needed.join(self.shingles.select("id"), "id", "left_anti")
+        new = stored(
+            self.texts.join(needed, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(
+                _shingle_rows, "id bigint, shingles array<bigint>"
+            ),
+            "shingles",
+        )
+        self.shingles = new if self.shingles is None else self.shingles.unionByName(new)
+        found = stored(_confirmed(pairs, self.shingles, self.percent), "links")
+        if not found.isEmpty():
+            self.links = found if self.links is None else self.links.unionByName(found)
+            self.components = stored(connected_components(self.links), "groups")
+
+    def link(self, pairs: DataFrame) -> None:
+        """Confirms likely pairs of ``a, b, shared`` and puts the others off."""
+        pairs = stored(pairs.distinct(), "pairs")
+        others = pairs.where(F.col("shared") < LIKELY_SHARED).select("a", "b")
+        self.waiting = others if self.waiting is None else self.waiting.unionByName(others)
+        likely = stored(self._apart(pairs.where(F.col("shared") >= LIKELY_SHARED)), "likely-pairs")
+        if not likely.isEmpty():
+            self._confirm(likely)
+
+    def link_waiting(self) -> None:
+        """Confirms those put off whose sets are still in different groups."""
+        pairs = stored(self._apart(self.waiting.distinct()), "waiting-pairs")
+        if not pairs.isEmpty():
+            self._confirm(pairs)
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -201,44 +274,28 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
         ),
         "nodes",
     )
+    groups = _Groups(texts, percent)
     pairs = _pivot_pairs(members, sets)
-    links = shingles = None
-    for level in range(1, LEVELS + 2):
-        pairs = stored(pairs.distinct(), "pairs")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        if shingles is not None:
-            needed = needed.join(shingles.select("id"), "id", "left_anti")
-        new = stored(
-            texts.join(needed, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(
-                _shingle_rows, "id bigint, shingles array<bigint>"
-            ),
-            "shingles",
-        )
-        shingles = new if shingles is None else shingles.unionByName(new)
-        found = stored(_confirmed(pairs, shingles, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        components = stored(connected_components(links), "groups")
-        if level > LEVELS:
-            break
-        grouped = members.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "component", F.coalesce("component", "id")
-        )
+    for level in range(1, LEVELS + 1):
+        groups.link(pairs)
+        grouped = groups.label(members, "id", "component")
         open_nodes = (
             grouped.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
             .where("x != y and size > 2").select("node", "size")
         )
         rest = stored(grouped.join(open_nodes, "node"), "open-nodes")
-        if rest.isEmpty():
+        large = F.lit(False) if level == LEVELS else F.col("size") > SMALL_NODE
+        pairs = _exhaustive_pairs(rest.where(~large), sets)
+        if rest.where(large).isEmpty():
             break
-        last = level == LEVELS
-        pairs = _exhaustive_pairs(rest if last else rest.where(F.col("size") <= SMALL_NODE), sets)
-        if not last:
-            members = stored(_shared_nodes(_branched(rest.where(F.col("size") > SMALL_NODE), sets)), "nodes")
-            pairs = pairs.unionByName(_pivot_pairs(members, sets))
+        members = stored(_shared_nodes(_branched(rest.where(large), sets)), "nodes")
+        pairs = pairs.unionByName(_pivot_pairs(members, sets))
+    groups.link(pairs)
+    groups.link_waiting()
     rows = signatures.select("doc_id", "n_shingles", "low", "high").join(first, ["low", "high"], "left")
     return (
-        rows.join(components.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component_id", F.coalesce("component", "id", "doc_id"))
+        groups.label(rows, "id", "component")
+        .withColumn("component_id", F.coalesce("component", "doc_id"))
         .select(
             "doc_id", "n_shingles",
             F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
