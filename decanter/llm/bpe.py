@@ -95,7 +95,7 @@ def _split_blocks(definition: str, block_words: int):
                 "block": pa.array([first + made], pa.int64()),
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
                 "n_words": pa.array([[len(p) for p in places]], pa.list_(pa.int64())),
-                "places": [pack(low=joined.astype(np.uint16), high=(joined >> 16).astype(np.uint16))],
+                "places": [pack(**{f"byte_{i}": (joined >> 8 * i).astype(np.uint8) for i in range(4)})],
                 "words": [pack(word=list(words))],
             })
 
@@ -179,8 +179,7 @@ def _join_by_position(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
     starts = np.r_[0, np.cumsum(count)]
     doc_ids, values = [], []
     for row in blocks.select(["doc_ids", "n_words", "places"]).to_pylist():
-        halves = unpack(row["places"])
-        places = halves.column(0).to_numpy().astype(np.int64) | (halves.column(1).to_numpy().astype(np.int64) << 16)
+        places = sum(b.to_numpy().astype(np.int64) << 8 * i for i, b in enumerate(unpack(row["places"]).columns))
         end = 0
         for doc_id, n in zip(row["doc_ids"], row["n_words"]):
             taken, _ = ragged_take(flat, starts, row_of[places[end:end + n]])
