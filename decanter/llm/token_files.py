@@ -26,7 +26,7 @@ from decanter.llm.wavelet import WaveletMatrix
 SHARD_TOKENS = 2_000_000
 
 # Words whose ids a worker remembers between batches.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 _SHARDS = (
     "part int, shard int, n_docs bigint, n_tokens bigint, "
