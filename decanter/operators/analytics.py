@@ -531,7 +531,10 @@ def holiday_sales_by_name(fact: DataFrame, holidays: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def county_months(fact: DataFrame) -> DataFrame:
-    """County-months with a temperature: summed spend and mean temperature."""
+    """County-months with a temperature: summed spend and mean temperature.
+
+    Where all lines of a month agree, their temperature is taken as it is,
+    since an average could differ from it by rounding."""
     rows = fact.where(
         F.col("climate_temp").isNotNull()
         & F.col("sales_usd").isNotNull()
@@ -541,7 +544,11 @@ def county_months(fact: DataFrame) -> DataFrame:
         "county_number",
         F.year("sales_date").alias("year"),
         F.month("sales_date").alias("month"),
-    ).agg(F.sum("sales_usd").alias("spend"), F.avg("climate_temp").alias("temp"))
+    ).agg(
+        F.sum("sales_usd").alias("spend"),
+        F.when(F.min("climate_temp") == F.max("climate_temp"), F.min("climate_temp"))
+        .otherwise(F.avg("climate_temp")).alias("temp"),
+    )
 
 
 def _regression(y: Column, x: Column) -> list[Column]:
@@ -551,10 +558,11 @@ def _regression(y: Column, x: Column) -> list[Column]:
     cov = F.covar_samp(y, x)
     vx = F.var_samp(x)
     vy = F.var_samp(y)
+    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
     return [
         n.alias("county_months"),
-        F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy)).alias("correlation"),
-        F.when((n >= 2) & (vx > 0), cov / vx).alias("slope"),
+        F.when(x_varies & y_varies, cov / F.sqrt(vx * vy)).alias("correlation"),
+        F.when(x_varies, cov / vx).alias("slope"),
     ]
 
 

@@ -3,8 +3,7 @@ partitioned fact layout.
 
 Writes are made safe to repeat. The build checks everything before its first
 write and overwrites each table, so a restarted run ends in the same state.
-The weekly append stages its inputs under the output root, keyed by the
-batch's content, and applies them in an order where every step can be redone.
+The weekly append only adds rows that are missing, so every step can be redone.
 """
 
 from __future__ import annotations
@@ -27,16 +26,12 @@ from decanter.operators.model import (
 )
 from decanter.operators.quality import collapse_copies, failed_checks, non_empty_report, not_null_report
 from decanter.schema import CLEAN_SALES_COLUMNS, FACT_COLUMNS, RAW_SALES_COLUMNS, STAR_TABLES
-from decanter.session import bounded_broadcast, checkpoint
-from decanter.sources.sinks import path_exists, write_partitioned, write_table
+from decanter.session import checkpoint, stored
+from decanter.sources.sinks import write_partitioned, write_table
 
 # Rows per output file of a small dimension table.
 DIMENSION_ROWS_PER_FILE = 2_000_000
 
-# Batch invoice keys are broadcast to find already-loaded invoices below this
-# many rows; a larger batch falls back to a shuffled semi-join.
-BATCH_KEYS_MAX_ROWS = 20_000_000
-
 
 class ChecksFailed(RuntimeError):
     """A quality check failed; nothing was written."""
@@ -129,27 +124,11 @@ def read_star_schema(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 # Weekly append
 # --------------------------------------------------------------------------
 
-def batch_content_id(raw_batch: DataFrame) -> str:
-    """A name for a batch derived from its content: row count, delivery files
-    and an order-independent sum of row hashes. One aggregation pass."""
-    row_hash = F.xxhash64(*[F.col(c) for c in RAW_SALES_COLUMNS])
-    r = raw_batch.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(row_hash.cast("decimal(38,0)")).alias("h"),
-        F.sha2(F.concat_ws("|", F.array_sort(F.collect_set("source_file"))), 256).alias("f"),
-    ).first()
-    h = (int(r["h"] or 0)) % (1 << 64)
-    return f"{r['n']}-{h:016x}-{(r['f'] or '')[:16]}"
-
-
-def _new_batch_lines(
-    spark: SparkSession, raw_batch: DataFrame, weather: DataFrame, fact: DataFrame
-) -> DataFrame:
+def _new_batch_lines(raw_batch: DataFrame, weather: DataFrame, fact: DataFrame) -> DataFrame:
     """Cleaned batch lines with a temperature whose invoice is not in the fact,
     one per invoice: the smallest by fact columns, then the other columns."""
-    clean = attach_weather(cleanse_sales(raw_batch), weather)
-    keys = bounded_broadcast(clean.select("invoice_number").distinct(), BATCH_KEYS_MAX_ROWS)
-    loaded = fact.select("invoice_number").join(keys, "invoice_number", "left_semi").distinct()
+    clean = stored(attach_weather(cleanse_sales(raw_batch), weather), "batch")
+    loaded = fact.select("invoice_number").join(clean.select("invoice_number"), "invoice_number", "left_semi").distinct()
     new = collapse_copies(clean.join(loaded, "invoice_number", "left_anti")).drop("_copies")
     rest = [c for c in CLEAN_SALES_COLUMNS if c not in FACT_COLUMNS]
     order = [F.col(c).asc_nulls_first() for c in FACT_COLUMNS + rest]
@@ -163,59 +142,38 @@ def append_weekly(
     raw_batch: DataFrame,
     holidays: DataFrame,
     weather: DataFrame,
-    batch_id: str | None = None,
 ) -> DataFrame:
     """Merge a weekly delivery into the star schema stored at ``root``.
 
-    Steps, each safe to redo after a stop:
-
     1. Stop with no change when any batch invoice number is NULL.
-    2. Stage the batch's new lines (invoices not yet in the fact, one per
-       invoice) under ``root/_appends/<batch>/kept`` unless already staged.
-    3. Stage each new dimension (distinct union of the stored rows and those
-       of the new lines; the time dimension rebuilt over old and new dates),
-       then overwrite the stored dimensions from the staged copies.
-    4. Append the new lines to the fact unless their invoices are there.
-
-    Returns ``table_name, row_count, added`` per table. Running the same
-    batch again adds 0 everywhere.
+    2. Find the batch's new lines: invoices not yet in the fact, one line each.
+    3. Append to every dimension the rows of these lines that it lacks, and to
+       the time dimension the dates that it lacks.
+    4. Append the new lines to the fact.
+
+    Stored rows are never rewritten, and each step adds only what is missing
+    at that moment. So batches can come in any order and more than once, and a
+    run that stopped anywhere is finished by running it again. Returns
+    ``table_name, row_count, added`` per table.
     """
     root = root.rstrip("/")
-    stored = read_star_schema(spark, root)
-    before = {t: stored[t].count() for t in STAR_TABLES}
+    tables = read_star_schema(spark, root)
+    before = {t: tables[t].count() for t in STAR_TABLES}
 
     if raw_batch.where(F.col("invoice_number").isNull()).limit(1).count() > 0:
         return _append_summary(spark, before, before)
 
-    stage = f"{root}/_appends/{batch_id or batch_content_id(raw_batch)}"
-    kept_path = f"{stage}/kept"
-    if not path_exists(spark, kept_path):
-        kept = _new_batch_lines(spark, raw_batch, weather, stored["liquor_sales"])
-        write_table(kept, kept_path, files=None)
-    kept = spark.read.parquet(kept_path)
-
-    dims_done = f"{stage}/dimensions_done"
+    new = stored(_new_batch_lines(raw_batch, weather, tables["liquor_sales"]), "new-lines")
     builders = {"items": dim_items, "vendors": dim_vendors, "counties": dim_counties, "stores": dim_stores}
-    if not path_exists(spark, dims_done):
-        for name, build in builders.items():
-            merged = stored[name].unionByName(build(kept)).distinct()
-            write_table(merged, f"{stage}/{name}", files=1)
-        dates = stored["time"].select("sales_date").unionByName(kept.select("sales_date")).distinct()
-        write_table(dim_time_from_dates(dates, holidays), f"{stage}/time", files=1)
-        write_table(spark.range(1), dims_done)
-    for name in list(builders) + ["time"]:
-        staged = spark.read.parquet(f"{stage}/{name}")
-        write_table(staged, f"{root}/{name}", files=_files_for(staged.count()))
-
-    fact_path = f"{root}/liquor_sales"
-    kept_n = kept.count()
-    present = spark.read.parquet(fact_path).join(
-        bounded_broadcast(kept.select("invoice_number"), BATCH_KEYS_MAX_ROWS), "invoice_number", "left_semi"
-    ).select("invoice_number").distinct().count()
-    if present == 0 and kept_n > 0:
-        write_table(kept.select(*FACT_COLUMNS), fact_path, mode="append")
-    elif 0 < present < kept_n:
-        raise RuntimeError(f"fact at {fact_path} holds {present} of {kept_n} staged invoices; restore it")
+    missing = {name: build(new).subtract(tables[name]) for name, build in builders.items()}
+    dates = new.select("sales_date").distinct().join(tables["time"], "sales_date", "left_anti")
+    missing["time"] = dim_time_from_dates(dates, holidays)
+    for name, rows in missing.items():
+        rows = stored(rows.select(tables[name].columns), f"new-{name}")
+        if not rows.isEmpty():
+            write_table(rows, f"{root}/{name}", mode="append")
+    if not new.isEmpty():
+        write_table(new.select(*FACT_COLUMNS), f"{root}/liquor_sales", mode="append")
 
     after = {t: c.count() for t, c in read_star_schema(spark, root).items()}
     return _append_summary(spark, after, before)
@@ -237,11 +195,8 @@ def sink_partitioned(fact: DataFrame, path: str) -> DataFrame:
 
     NULL dates land in their own partition. Re-running replaces the written
     partitions (dynamic overwrite) instead of adding files. Returns the rows of
-    each written partition, read back from the partition folders.
+    each partition that this call wrote; others in the folder are not listed.
     """
     laid = fact.withColumn("year", F.year("sales_date")).withColumn("month", F.month("sales_date"))
     write_partitioned(laid, path, ["year", "month"], spread_cols=["invoice_number"])
-    written = fact.sparkSession.read.parquet(path)
-    return written.groupBy(
-        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")
-    ).agg(F.count(F.lit(1)).alias("rows"))
+    return laid.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))

@@ -432,7 +432,7 @@ def sink_partitioned(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest_sales(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "stream")
     q = S.ingest_sales_stream(
-        spark, root, f"{base}/ingested", f"{base}/_ingest_checkpoint", file_glob="liquor_lines.parquet"
+        spark, f"{root}/liquor_lines.parquet*", f"{base}/ingested", f"{base}/_ingest_checkpoint"
     )
     q.awaitTermination()
     return S.read_ingested(spark, f"{base}/ingested")
@@ -441,7 +441,7 @@ def stream_ingest_sales(spark: SparkSession, root: str) -> DataFrame:
 def stream_weekly_county_totals(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "stream")
     q = S.ingest_sales_stream(
-        spark, root, f"{base}/ingested", f"{base}/_ingest_checkpoint", file_glob="liquor_lines.parquet"
+        spark, f"{root}/liquor_lines.parquet*", f"{base}/ingested", f"{base}/_ingest_checkpoint"
     )
     q.awaitTermination()
     q = S.weekly_totals_stream(spark, f"{base}/ingested", f"{base}/weekly", f"{base}/_weekly_checkpoint")

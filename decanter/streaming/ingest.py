@@ -8,8 +8,7 @@ exactly its own partition: no line is lost or written twice.
 Ingest keeps the first arrival of each invoice. Within a micro-batch the
 earliest line wins (least ``ingested_at``, then ``source_file``, then the whole
 row); across batches, a line whose invoice an earlier batch already stored
-is dropped. The stored invoices are probed with a broadcast of the batch's
-keys, so each batch reads only the key column of the stored table.
+is dropped; that reads only the key column of the stored table.
 
 Weekly totals close a week 14 days after it ends *in arrival time*: a line
 counts when its ``ingested_at`` is at most 14 days after its week's end.
@@ -29,18 +28,25 @@ from pyspark.sql.streaming import StreamingQuery
 from decanter.functions import week_start
 from decanter.operators.cleanse import cleanse_sales
 from decanter.operators.quality import first_arrival_per_invoice
-from decanter.session import bounded_broadcast
+from decanter.session import stored
 from decanter.sources.sinks import path_exists
 
 BATCH = "batch_id"
-KEYS_MAX_ROWS = 20_000_000
 CLOSE_AFTER_DAYS = 14
 
 
+# Sums of the lines that each ingest batch stored.
+PARTIALS = f"week_start date, county_number double, lines bigint, spend decimal(20,2), {BATCH} bigint"
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    _replace(df.withColumn(BATCH, F.lit(batch_id).cast("long")), path)
+
+
+def _replace(df: DataFrame, path: str) -> None:
+    """Writes the partitions of the batches in ``df`` in place of earlier ones."""
     (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
         .parquet(path)
@@ -87,11 +93,10 @@ def ingest_sales_stream(
     lines = reader.parquet(source)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        first = first_arrival_per_invoice(batch)
+        first = stored(first_arrival_per_invoice(batch), "first-arrivals")
         earlier = _earlier(batch.sparkSession, table_path, batch_id)
         if earlier is not None:
-            keys = bounded_broadcast(first.select("invoice_number"), KEYS_MAX_ROWS)
-            seen = earlier.select("invoice_number").join(keys, "invoice_number", "left_semi")
+            seen = earlier.select("invoice_number").join(first.select("invoice_number"), "invoice_number", "left_semi")
             first = first.join(seen.distinct(), "invoice_number", "left_anti")
         _write_batch(cleanse_sales(first, keep_delivery=True), table_path, batch_id)
 
@@ -126,8 +131,8 @@ def weekly_totals_stream(
 ) -> StreamingQuery:
     """Start the weekly totals stream over the ingested lines.
 
-    Writes three tables under ``out_path``: ``partials`` (per batch, week and
-    county), ``clock`` (largest ``ingested_at`` of each batch) and ``closed``
+    Writes three tables under ``out_path``: ``partials`` (per ingest batch, week
+    and county), ``clock`` (largest ``ingested_at`` of each batch) and ``closed``
     (the final totals of the weeks each batch closed).
     """
     schema = spark.read.parquet(ingested_path).schema
@@ -141,14 +146,16 @@ def weekly_totals_stream(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        rows = batch.where(F.col("sales_date").isNotNull()).withColumn(
-            "week_start", week_start("sales_date")
-        )
+        # An ingest batch that is replayed comes back under new file names, so
+        # its sums are made anew from all its lines and replace the old ones.
+        touched_batches = [r[0] for r in batch.select(BATCH).distinct().collect()]
+        whole = s.read.schema(schema).parquet(ingested_path).where(F.col(BATCH).isin(touched_batches))
+        rows = whole.where(F.col("sales_date").isNotNull()).withColumn("week_start", week_start("sales_date"))
         counted = rows.where(F.col("ingested_at") <= close_time(F.col("week_start"), close_after_days))
-        partial = counted.groupBy("week_start", "county_number").agg(
+        partial = counted.groupBy(BATCH, "week_start", "county_number").agg(
             F.count(F.lit(1)).alias("lines"), F.sum("sales_usd").alias("spend")
         )
-        _write_batch(partial, partials_path, batch_id)
+        _replace(partial, partials_path)
 
         earlier_clock = _earlier(s, clock_path, batch_id)
         previous = earlier_clock.agg(F.max("clock")).first()[0] if earlier_clock is not None else None
@@ -160,7 +167,7 @@ def weekly_totals_stream(
         # Emit weeks the clock has just passed, and re-emit closed weeks that
         # this batch changed (lines that arrived out of order but still
         # within the rule), so the latest emission of a week is its total.
-        totals = s.read.parquet(partials_path).where(F.col(BATCH) <= batch_id)
+        totals = s.read.schema(PARTIALS).parquet(partials_path)
         touched = partial.select("week_start").distinct().withColumn("_touched", F.lit(True))
         totals = totals.join(touched, "week_start", "left")
         closes = close_time(F.col("week_start"), close_after_days)
@@ -190,7 +197,7 @@ def read_weekly_totals(spark: SparkSession, out_path: str, closed_only: bool = F
             .where("_rn = 1")
             .select("week_start", "county_number", "lines", F.col("spend").cast("decimal(20,2)").alias("spend"))
         )
-    partials = spark.read.parquet(f"{out_path}/partials")
+    partials = spark.read.schema(PARTIALS).parquet(f"{out_path}/partials")
     return partials.groupBy("week_start", "county_number").agg(
         F.sum("lines").alias("lines"), F.sum("spend").cast("decimal(20,2)").alias("spend")
     )

@@ -90,20 +90,35 @@ def test_append_resumes_after_a_stop(spark, inputs, scratch):
         J.build_star_schema(spark, inputs["raw"], inputs["holidays"], inputs["weather"], root)
     J.append_weekly(spark, straight, inputs["batch"], inputs["holidays"], inputs["weather"])
 
-    # A run that stopped after staging its new lines and overwriting one
-    # dimension, before the fact append.
-    batch_id = J.batch_content_id(inputs["batch"])
-    stage = f"{resumed}/_appends/{batch_id}"
-    stored = J.read_star_schema(spark, resumed)
-    kept = J._new_batch_lines(spark, inputs["batch"], inputs["weather"], stored["liquor_sales"])
-    kept.write.parquet(f"{stage}/kept")
-    merged_items = stored["items"].unionByName(M.dim_items(spark.read.parquet(f"{stage}/kept"))).distinct()
-    merged_items.write.parquet(f"{stage}/items")
+    # A run that stopped after the dimensions and part of the fact.
+    old, new = J.read_star_schema(spark, resumed), J.read_star_schema(spark, straight)
+    for name in set(STAR_TABLES) - {"liquor_sales"}:
+        new[name].subtract(old[name]).write.mode("append").parquet(f"{resumed}/{name}")
+    added = new["liquor_sales"].join(old["liquor_sales"], "invoice_number", "left_anti").select(new["liquor_sales"].columns)
+    added.where("pmod(xxhash64(invoice_number), 2) = 0").write.mode("append").parquet(f"{resumed}/liquor_sales")
 
     J.append_weekly(spark, resumed, inputs["batch"], inputs["holidays"], inputs["weather"])
     assert _snapshot(spark, resumed) == _snapshot(spark, straight)
 
 
+def test_repeating_an_older_batch_loses_nothing(spark, inputs, scratch):
+    out = os.path.join(scratch, "star")
+    J.build_star_schema(spark, inputs["raw"], inputs["holidays"], inputs["weather"], out)
+    some = inputs["batch"].where("invoice_number is not null")
+    # Items and vendors made up for the test, so that the second batch has new ones.
+    later = some.limit(20).select(
+        *[F.concat(F.col(c), F.lit("-later")).alias(c) if c in ("invoice_number", "description", "vendor_name") else c
+          for c in some.columns])
+    J.append_weekly(spark, out, some, inputs["holidays"], inputs["weather"])
+    grown = {r.table_name: r.added for r in
+             J.append_weekly(spark, out, later, inputs["holidays"], inputs["weather"]).collect()}
+    assert grown["items"] > 0 and grown["vendors"] > 0
+    state = _snapshot(spark, out)
+    again = J.append_weekly(spark, out, some, inputs["holidays"], inputs["weather"]).collect()
+    assert all(r.added == 0 for r in again)
+    assert _snapshot(spark, out) == state
+
+
 def test_append_with_null_invoice_changes_nothing(spark, inputs, scratch):
     out = os.path.join(scratch, "star")
     J.build_star_schema(spark, inputs["raw"], inputs["holidays"], inputs["weather"], out)
@@ -126,6 +141,8 @@ def test_partitioned_sink_replaces_partitions(spark, inputs, scratch):
     month = spark.read.parquet(f"{out}/year={y}/month={m}")
     assert month.count() == n
     assert month.where((F.year("sales_date") != y) | (F.month("sales_date") != m)).count() == 0
+    only = fact.where((F.year("sales_date") == y) & (F.month("sales_date") == m))
+    assert [tuple(r) for r in J.sink_partitioned(only, out).collect()] == [(y, m, n)]
 
 
 def test_written_tables_answer_sql_through_views(spark, inputs, scratch):

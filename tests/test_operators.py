@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -327,3 +328,17 @@ def test_exact_quartiles_through_sketch_brackets(spark, data_dir, accuracy):
     for t in ("liquor_lines", "county_weather"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     assert_same_rows(got.collect(), con.execute(PROFILE_NUMERIC).fetchall(), label=f"accuracy {accuracy}")
+
+
+def test_components_of_a_long_path_in_an_awkward_order(spark):
+    path = [0, *range(1000, 0, -1)]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "a long, b long")
+    found = {r.node: r.component for r in G.connected_components(edges).collect()}
+    assert found == dict.fromkeys(range(1001), 0)
+
+
+def test_constant_temperature_has_no_slope(spark):
+    rows = [(1.0, dt.date(2018, m, 1), 0.1, Decimal(m * 10)) for m in (1, 2, 2, 2)]
+    fact = spark.createDataFrame(rows, "county_number double, sales_date date, climate_temp double, sales_usd decimal(10,2)")
+    assert tuple(A.temperature_effect(fact).first()) == (2, None, None)
+    assert tuple(A.temperature_effect_by_county(fact).first()) == (1.0, 2, None, None)

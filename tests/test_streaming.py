@@ -105,3 +105,27 @@ def test_weekly_totals_match_the_rule(spark, deliveries, scratch):
     closed_rows = closed.select("week_start", "county_number", "lines", "spend").collect()
     want_closed = want.where(close_time(F.col("week_start")) <= F.lit(clock)).collect()
     assert_same_rows(closed_rows, want_closed, label="closed")
+
+
+def test_totals_survive_a_replayed_ingest_batch(spark, deliveries, scratch):
+    landing, table, out = (os.path.join(scratch, p) for p in ("landing", "table", "weekly"))
+    land(landing, deliveries[:2], 0)
+    ingest_sales_stream(spark, landing, table, os.path.join(scratch, "c1"), max_files_per_trigger=1).awaitTermination()
+    weekly_totals_stream(spark, table, out, os.path.join(scratch, "c2")).awaitTermination()
+    before = read_weekly_totals(spark, out).collect()
+    # What a replay does: the partition is written again under new file names.
+    copy = os.path.join(scratch, "copy")
+    spark.read.parquet(table).where("batch_id = 0").write.parquet(copy)
+    spark.read.parquet(copy).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table)
+    weekly_totals_stream(spark, table, out, os.path.join(scratch, "c2")).awaitTermination()
+    assert_same_rows(read_weekly_totals(spark, out).collect(), before, label="totals")
+
+
+def test_ingest_reads_a_folder_as_it_reads_a_file(spark, data_dir, scratch):
+    from decanter.plans import queries as q
+
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "liquor_lines.parquet"))
+    lines.repartition(3).write.parquet(os.path.join(scratch, "liquor_lines.parquet"))
+    by_file = q.stream_ingest_sales(spark, os.path.join(data_dir, "sf0.001"))
+    by_folder = q.stream_ingest_sales(spark, scratch)
+    assert by_file.count() == by_folder.count() > 0
