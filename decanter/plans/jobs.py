@@ -166,7 +166,7 @@ def append_weekly(
     new = stored(_new_batch_lines(raw_batch, weather, tables["liquor_sales"]), "new-lines")
     builders = {"items": dim_items, "vendors": dim_vendors, "counties": dim_counties, "stores": dim_stores}
     missing = {name: build(new).subtract(tables[name]) for name, build in builders.items()}
-    dates = new.select("sales_date").distinct().join(tables["time"], "sales_date", "left_anti")
+    dates = new.select("sales_date").subtract(tables["time"].select("sales_date"))
     missing["time"] = dim_time_from_dates(dates, holidays)
     for name, rows in missing.items():
         rows = stored(rows.select(tables[name].columns), f"new-{name}")
