@@ -8,22 +8,25 @@ small nodes are compared exhaustively, and large nodes whose sets are not yet
 known to belong together branch again by further tokens. What is still large
 after the last level is compared exhaustively too, in blocks.
 
-Tokens only nominate pairs. A link counts once the full shingle sets confirm
-it, and groups are the connected components of the confirmed links. Because a
+Tokens only nominate pairs, and a bit sketch of each whole set rules out those
+that differ too much. A link counts once the full shingle sets confirm it, and
+groups are the connected components of the confirmed links. Because a
 group needs no link between every two of its members, one of thousands of near
 copies costs a few comparisons per copy. Exact copies are one set throughout.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decanter.llm.shingles import shingle_set
+from decanter.llm.shingles import shingle_set, split_words
 from decanter.operators.graph import connected_components
 from decanter.session import stored
 
@@ -49,6 +52,13 @@ LEVELS = 4
 # Sets compared with each other in one go.
 SMALL_NODE = 64
 
+# What stands for a set in comparisons: a byte of each token, and the parities of
+# the numbers of shingles that fall on each of 1,024 places. A shingle that only
+# one of two sets has changes one parity, so at least as many shingles differ
+# as parities do.
+PARITIES = 1024
+_SKETCH = np.dtype([("tokens", np.uint8, TOKENS), ("parities", np.uint8, PARITIES // 8), ("size", "<u4")])
+
 _PAIRS = "a bigint, b bigint, shared bigint"
 
 _multipliers = np.random.default_rng(7).integers(0, 1 << 31, TOKENS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -65,50 +75,73 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, low, high, tokens = [], [], [], np.zeros((batch.num_rows, TOKENS), np.uint32)
+        low, high = [], []
+        branches, sketches = np.zeros((batch.num_rows, TREES), np.uint32), np.zeros(batch.num_rows, _SKETCH)
         for i, text in enumerate(batch.column(1)):
             shingles = shingle_set(text.as_py())
-            sizes.append(len(shingles))
             low.append(int(shingles.sum(dtype=np.uint64)))
             high.append(int((shingles * (shingles >> np.uint64(29))).sum(dtype=np.uint64)))
-            tokens[i] = minwise_tokens(shingles)
-        ends = np.arange(0, tokens.size + 1, TOKENS, dtype=np.int32)
+            tokens = minwise_tokens(shingles)
+            branches[i] = tokens[:TREES]
+            places = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES)
+            sketches[i] = tokens.astype(np.uint8), np.packbits((places & 1).astype(bool)), len(shingles)
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column(0), pa.array(sizes, pa.int64()),
+                batch.column(0), pa.array(sketches["size"].astype(np.int64)),
                 pa.array(np.array(low, np.uint64).view(np.int64)), pa.array(np.array(high, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(ends, tokens.reshape(-1).view(np.int32)),
-                pa.array([t.tobytes() for t in tokens.astype(np.uint8)], pa.binary()),
+                pa.ListArray.from_arrays(np.arange(0, branches.size + 1, TREES, dtype=np.int32), branches.reshape(-1).view(np.int32)),
+                pa.array([sketch.tobytes() for sketch in sketches], pa.binary()),
             ],
             ["doc_id", "n_shingles", "low", "high", "tokens", "sketch"],
         )
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
-            sets = [shingle_set(t.as_py()).view(np.int64) for t in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+        packed = [zlib.compress(b" ".join(split_words(t.as_py()))) for t in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "packed"])
+
+
+@lru_cache(maxsize=256)
+def _packed_set(packed: bytes) -> np.ndarray:
+    return shingle_set(zlib.decompress(packed).decode())
+
 
+def _similar(percent: int):
+    """Pairs whose full sets are similar enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits = []
+            for packed_a, packed_b in zip(batch.column(2), batch.column(3)):
+                a, b = _packed_set(packed_a.as_py()), _packed_set(packed_b.as_py())
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                hits.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(hits, pa.bool_()))
+
+    return run
 
-def _sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, TOKENS)
 
+def _sketches(packed: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), _SKETCH)
 
-def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left == right).sum(axis=-1)
+
+def _compared(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens the sets share, and whether they can be similar enough."""
+    shared = (left["tokens"] == right["tokens"]).sum(axis=-1)
+    differ = np.bitwise_count(left["parities"] ^ right["parities"]).sum(axis=-1, dtype=np.int64)
+    total = left["size"].astype(np.int64) + right["size"]
+    return shared, (shared >= MIN_SHARED) & ((100 + SIMILARITY_PERCENT) * differ <= (100 - SIMILARITY_PERCENT) * total)
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Members and those pivots of their node that share enough tokens with them."""
     for batch in batches:
         out = {"a": [], "b": [], "shared": []}
-        ids, members = batch.column(0).to_numpy(), _sketches(batch.column(1))
+        ids, members = batch.column(0).to_numpy(), _sketches(batch.column(1).to_pylist())
         for column in batch.columns[2:]:
-            pivots, others = column.field("id").to_numpy(), _sketches(column.field("sketch"))
-            shared = _shared(members, others)
-            hits = (shared >= MIN_SHARED) & (ids != pivots)
+            pivots, others = column.field("id").to_numpy(), _sketches(column.field("sketch").to_pylist())
+            shared, possible = _compared(members, others)
+            hits = possible & (ids != pivots)
             out["a"].append(np.minimum(ids, pivots)[hits])
             out["b"].append(np.maximum(ids, pivots)[hits])
             out["shared"].append(shared[hits])
@@ -121,11 +154,11 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for members in batch.column(0).to_pylist():
             ids = np.array([m["id"] for m in members])
             groups = np.array([m["component"] for m in members])
-            sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint8).reshape(-1, TOKENS)
+            sketches = _sketches([m["sketch"] for m in members])
             a, b, agreed = [], [], []
             for i in range(len(ids) - 1):
-                shared = _shared(sketches[i + 1:], sketches[i])
-                hits = np.flatnonzero((groups[i + 1:] != groups[i]) & (shared >= MIN_SHARED))
+                shared, possible = _compared(sketches[i + 1:], sketches[i])
+                hits = np.flatnonzero((groups[i + 1:] != groups[i]) & possible)
                 a += [ids[i]] * len(hits)
                 b += ids[i + 1 + hits].tolist()
                 agreed += shared[hits].tolist()
@@ -169,8 +202,8 @@ def _branched(members: DataFrame, sets: DataFrame) -> DataFrame:
         f"array(pmod(xxhash64(node, 2), {TOKENS})))"
     )
     return (
-        members.withColumn("at", F.explode(positions)).join(sets.select("id", "tokens"), "id")
-        .select(F.expr("xxhash64(node, at, tokens[int(at)])").alias("node"), "id").distinct()
+        members.withColumn("at", F.explode(positions)).join(sets.select("id", "sketch"), "id")
+        .select(F.expr("xxhash64(node, at, substring(sketch, int(at) + 1, 1))").alias("node"), "id").distinct()
     )
 
 
@@ -178,13 +211,10 @@ def _shared_nodes(members: DataFrame) -> DataFrame:
     return members.join(members.groupBy("node").count().where("count > 1").select("node"), "node", "left_semi")
 
 
-def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full sets are similar enough."""
+def _confirmed(pairs: DataFrame, packed: DataFrame, percent: int) -> DataFrame:
     for name in ("a", "b"):
-        pairs = pairs.join(shingles.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}")), name)
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return pairs.where(100 * common >= percent * union).select("a", "b").distinct()
+        pairs = pairs.join(packed.select(F.col("id").alias(name), F.col("packed").alias(f"of_{name}")), name)
+    return pairs.select("a", "b", "of_a", "of_b").mapInArrow(_similar(percent), "a bigint, b bigint").distinct()
 
 
 class _Groups:
@@ -196,7 +226,7 @@ class _Groups:
 
     def __init__(self, texts: DataFrame, percent: int):
         self.texts, self.percent = texts, percent
-        self.shingles = self.links = self.waiting = self.components = None
+        self.packed = self.links = self.waiting = self.components = None
 
     def label(self, rows: DataFrame, name: str, label: str) -> DataFrame:
         """``rows`` with the group of the set in column ``name``, which may be the set alone."""
@@ -210,16 +240,16 @@ class _Groups:
 
     def _confirm(self, pairs: DataFrame) -> None:
         needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        if self.shingles is not None:
-            needed = needed.join(self.shingles.select("id"), "id", "left_anti")
+        if self.packed is not None:
+            needed = needed.join(self.packed.select("id"), "id", "left_anti")
         new = stored(
             self.texts.join(needed, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(
-                _shingle_rows, "id bigint, shingles array<bigint>"
+                _packed_texts, "id bigint, packed binary"
             ),
-            "shingles",
+            "packed-texts",
         )
-        self.shingles = new if self.shingles is None else self.shingles.unionByName(new)
-        found = stored(_confirmed(pairs, self.shingles, self.percent), "links")
+        self.packed = new if self.packed is None else self.packed.unionByName(new)
+        found = stored(_confirmed(pairs, self.packed, self.percent), "links")
         if not found.isEmpty():
             self.links = found if self.links is None else self.links.unionByName(found)
             self.components = stored(connected_components(self.links), "groups")
@@ -269,7 +299,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     )
     members = stored(
         _shared_nodes(
-            sets.select("id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
+            sets.select("id", F.posexplode("tokens").alias("tree", "token"))
             .select(F.xxhash64("tree", "token").alias("node"), "id").distinct()
         ),
         "nodes",
