@@ -400,6 +400,10 @@ def year_over_year_county_spend(fact: DataFrame) -> DataFrame:
 # Calendar, holidays and weekdays
 # --------------------------------------------------------------------------
 
+# Days before a holiday in which stores may stock up for it.
+LEADUP_DAYS = 14
+
+
 def daily_totals(fact: DataFrame) -> DataFrame:
     """Lines, bottles and spend per non-NULL sales date."""
     return (
@@ -526,6 +530,36 @@ def holiday_sales_by_name(fact: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
+def holiday_leadup_sales(fact: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Spend on each of the ``LEADUP_DAYS`` days before a holiday, and on the
+    holiday itself, against normal days of the same weekdays.
+
+    Normal days have no holiday that soon. ``expected_spend`` is NULL if one
+    of the weekdays has no normal day.
+    """
+    before = (
+        holidays.where(F.col("date").isNotNull())
+        .select(F.explode(F.sequence(F.lit(0), F.lit(LEADUP_DAYS))).alias("days_before"), "date")
+        .groupBy(F.date_sub("date", F.col("days_before")).alias("sales_date"))
+        .agg(F.min("days_before").alias("days_before"))
+    )
+    cal = checkpoint(
+        dense_calendar(fact).join(before, "sales_date", "left")
+        .select("days_before", "spend", F.dayofweek("sales_date").alias("weekday"))
+    )
+    normal = cal.where(F.col("days_before").isNull()).groupBy("weekday").agg(
+        _ratio(F.sum("spend"), F.count(F.lit(1))).alias("_normal")
+    )
+    out = cal.where(F.col("days_before").isNotNull()).join(normal, "weekday", "left").groupBy("days_before").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("spend").cast(SPEND).alias("spend"),
+        F.when(F.count("_normal") == F.count(F.lit(1)), F.sum("_normal")).alias("expected_spend"),
+    )
+    return out.withColumn(
+        "lift", F.when(F.col("expected_spend") != 0, F.col("spend").cast("double") / F.col("expected_spend"))
+    )
+
+
 # --------------------------------------------------------------------------
 # Temperature
 # --------------------------------------------------------------------------

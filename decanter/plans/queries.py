@@ -253,19 +253,23 @@ def year_over_year_county_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sales_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return A.daily_sales_calendar(fact(spark, root), clean_holidays(spark, root))
+    return A.daily_sales_calendar(clean_sales(spark, root), clean_holidays(spark, root))
 
 
 def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
-    return A.weekday_sales_profile(fact(spark, root))
+    return A.weekday_sales_profile(clean_sales(spark, root))
 
 
 def holiday_effect(spark: SparkSession, root: str) -> DataFrame:
-    return A.holiday_effect(fact(spark, root), clean_holidays(spark, root))
+    return A.holiday_effect(clean_sales(spark, root), clean_holidays(spark, root))
 
 
 def holiday_sales_by_name(spark: SparkSession, root: str) -> DataFrame:
-    return A.holiday_sales_by_name(fact(spark, root), clean_holidays(spark, root))
+    return A.holiday_sales_by_name(clean_sales(spark, root), clean_holidays(spark, root))
+
+
+def holiday_leadup_sales(spark: SparkSession, root: str) -> DataFrame:
+    return A.holiday_leadup_sales(clean_sales(spark, root), clean_holidays(spark, root))
 
 
 def temperature_effect(spark: SparkSession, root: str) -> DataFrame:

@@ -392,6 +392,22 @@ SELECT n.holiday_name, count(*) AS days, CAST(sum(c.spend) AS DECIMAL(20,2)) AS
          AS lift
 FROM hol_names n JOIN hol_cal c ON c.sales_date = n.sales_date GROUP BY n.holiday_name"""
 
+HOLIDAY_LEADUP_SALES = _with("hol_cal", "hol_names") + """
+, dated AS (
+  SELECT c.sales_date, c.spend, dayofweek(c.sales_date) AS weekday,
+         (SELECT min(h.sales_date) FROM hol_names h WHERE h.sales_date >= c.sales_date) AS next_holiday
+  FROM hol_cal c)
+, marked AS (
+  SELECT weekday, spend, date_diff('day', CAST(sales_date AS DATE), CAST(next_holiday AS DATE)) AS gap FROM dated)
+, normal AS (
+  SELECT weekday, CAST(sum(spend) AS DOUBLE) / count(*) AS mean_spend FROM marked
+  WHERE gap IS NULL OR gap > 14 GROUP BY weekday)
+, summed AS (
+  SELECT CAST(gap AS INTEGER) AS days_before, count(*) AS days, CAST(sum(spend) AS DECIMAL(20,2)) AS spend,
+         CASE WHEN count(mean_spend) = count(*) THEN sum(mean_spend) END AS expected_spend
+  FROM marked LEFT JOIN normal USING (weekday) WHERE gap <= 14 GROUP BY gap)
+SELECT *, CASE WHEN expected_spend <> 0 THEN CAST(spend AS DOUBLE) / expected_spend END AS lift FROM summed"""
+
 TEMPERATURE_EFFECT = _with("county_months") + f"SELECT {_regression()} FROM county_months"
 TEMPERATURE_EFFECT_BY_COUNTY = _with("county_months") + (
     f"SELECT county_number, {_regression()} FROM county_months WHERE county_number IS NOT NULL GROUP BY county_number"
@@ -738,6 +754,7 @@ REFERENCE_SQL = {
     "weekday_sales_profile": WEEKDAY_SALES_PROFILE,
     "holiday_effect": HOLIDAY_EFFECT,
     "holiday_sales_by_name": HOLIDAY_SALES_BY_NAME,
+    "holiday_leadup_sales": HOLIDAY_LEADUP_SALES,
     "temperature_effect": TEMPERATURE_EFFECT,
     "temperature_effect_by_county": TEMPERATURE_EFFECT_BY_COUNTY,
     "temperature_band_sales": TEMPERATURE_BAND_SALES,
