@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from decanter.operators.cleanse import cleanse_sales
+from decanter.operators.cleanse import cleanse_holidays, cleanse_sales, load_weather, normalize_column_names
 from decanter.operators.model import (
     attach_weather,
     dim_counties,
@@ -25,8 +25,9 @@ from decanter.operators.model import (
     split_dimension_members,
 )
 from decanter.operators.quality import collapse_copies, failed_checks, non_empty_report, not_null_report
-from decanter.schema import CLEAN_SALES_COLUMNS, FACT_COLUMNS, RAW_SALES_COLUMNS, STAR_TABLES
+from decanter.schema import CLEAN_SALES_COLUMNS, FACT_COLUMNS, STAR_TABLES, WEATHER_FILE_SCHEMA
 from decanter.session import checkpoint, stored
+from decanter.sources.files import read_csv_with_header, read_json_array, read_sales_csv
 from decanter.sources.sinks import write_partitioned, write_table
 
 # Rows per output file of a small dimension table.
@@ -186,6 +187,23 @@ def _append_summary(spark: SparkSession, after: dict[str, int], before: dict[str
     )
 
 
+def load_raw_files(
+    spark: SparkSession, sales: str, batch: str, holidays: str, weather: str, output_root: str
+) -> DataFrame:
+    """Build the star schema from delivered files, then append the next delivery.
+
+    ``sales`` and ``batch`` are headerless sales CSV, ``holidays`` is a JSON
+    array and ``weather`` holds monthly CSV files with headers; each is a
+    file, a folder or a pattern. Returns per table its ``built_rows`` and the
+    ``added_rows`` of the batch.
+    """
+    dates = cleanse_holidays(read_json_array(spark, holidays, "Date string, Holiday string"))
+    temperatures = load_weather(normalize_column_names(read_csv_with_header(spark, weather, WEATHER_FILE_SCHEMA)))
+    built = build_star_schema(spark, read_sales_csv(spark, sales, multi_line=True), dates, temperatures, output_root)
+    added = append_weekly(spark, output_root, read_sales_csv(spark, batch, multi_line=True), dates, temperatures)
+    return built.join(added.drop("row_count"), "table_name").toDF("table_name", "built_rows", "added_rows")
+
+
 # --------------------------------------------------------------------------
 # Partitioned fact
 # --------------------------------------------------------------------------

@@ -73,6 +73,12 @@ WEATHER_COLUMNS = [
     "year",
     "month",
 ]
+# The same fields as the monthly weather files name and type them.
+WEATHER_FILE_SCHEMA = (
+    "County string, State string, `Average Temperature` double, `Latitude (generated)` double, "
+    "`Longitude (generated)` double, Year int, Month int"
+)
+
 WEATHER_RENAMES = {"average_temperature": "climate_temp"}
 
 # Star-schema tables: name -> columns.

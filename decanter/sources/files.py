@@ -12,19 +12,23 @@ from pyspark.sql import types as T
 from decanter.schema import SALES_COLUMNS
 
 
-def read_sales_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Read headerless sales CSV by position as 24 text columns.
 
     Every field stays text exactly as delivered, spaces included (an empty
     unquoted field reads as NULL, a quoted ``""`` as empty text);
     ``decanter.operators.cleanse.cleanse_sales`` types it afterwards, so an
-    invalid field becomes NULL without touching the rest of the row.
+    invalid field becomes NULL without touching the rest of the row. Quotes
+    inside quoted fields are doubled. ``multi_line`` allows line breaks in
+    quoted fields; each file is then read by one task.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in SALES_COLUMNS])
     return (
         spark.read.schema(schema)
         .option("header", "false")
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
