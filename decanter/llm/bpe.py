@@ -18,6 +18,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from decanter.llm.packing import pack, ragged_take, unpack
-from decanter.session import work_path
+from decanter.llm.packing import byte_planes, from_byte_planes, pack, ragged_take, unpack
 
 # Words per block: about 25 MB of text.
 BLOCK_WORDS = 4_000_000
@@ -60,8 +60,8 @@ def read_definition(path: str) -> str:
 class WordSplitter:
     """Cuts a text into pieces that can be encoded one by one."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.special = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    def __init__(self, special: list[str]):
+        self.special = sorted(special, key=len, reverse=True)
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
 
     def __call__(self, text: str) -> list[str]:
@@ -83,20 +83,21 @@ def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np
 _BLOCKS = "block bigint, doc_ids array<bigint>, n_words array<bigint>, places binary, words binary"
 
 
-def _split_blocks(definition: str, block_words: int):
+def _split_blocks(special: list[str], block_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = WordSplitter(load_tokenizer(definition))
-        first = TaskContext.get().partitionId() << 32
+        split = WordSplitter(special)
         made = 0
 
         def block(doc_ids, places, words):
-            joined = np.concatenate(places)
+            packed = pack(word=list(words))
+            # Names the words too, so that places never meet ids of other words.
+            name = blake2b(b"%d %d " % (TaskContext.get().partitionId(), made) + packed, digest_size=8).digest()
             return pa.RecordBatch.from_pydict({
-                "block": pa.array([first + made], pa.int64()),
+                "block": pa.array([int.from_bytes(name, "little", signed=True)], pa.int64()),
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
                 "n_words": pa.array([[len(p) for p in places]], pa.list_(pa.int64())),
-                "places": [pack(**{f"byte_{i}": (joined >> 8 * i).astype(np.uint8) for i in range(4)})],
-                "words": [pack(word=list(words))],
+                "places": [pack(**byte_planes(np.concatenate(places)))],
+                "words": [packed],
             })
 
         doc_ids, places, size = [], [], 0
@@ -115,6 +116,8 @@ def _split_blocks(definition: str, block_words: int):
                     words.clear()
         if doc_ids:
             yield block(doc_ids, places, words)
+        # Idle workers would otherwise hold on to it during the next stages.
+        pa.default_memory_pool().release_unused()
 
     return run
 
@@ -123,9 +126,7 @@ def _slice_words(slices: int):
     """One row per block and slice of the vocabulary that has words of it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, payload in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if not payload.is_valid:
-                    continue
+            for block, payload in zip(batch.column("block").to_pylist(), batch.column("words")):
                 words = unpack(payload.as_py()).column(0)
                 hashed = np.fromiter((zlib.crc32(w.encode()) for w in words.to_pylist()), np.uint32, len(words)) % slices
                 order = np.argsort(hashed, kind="stable")
@@ -135,7 +136,7 @@ def _slice_words(slices: int):
                         own = order[start:end]
                         yield pa.RecordBatch.from_pydict({
                             "slice": pa.array([number], pa.int32()), "block": [block],
-                            "words": [pack(word=words.take(pa.array(own)), place=own.astype(np.uint32))],
+                            "words": [pack(word=words.take(pa.array(own)), **byte_planes(np.diff(own, prepend=0)))],
                         })
 
     return run
@@ -145,7 +146,7 @@ def _encode_slices(definition: str, remembered: int):
     """Ids for the words of every block, each distinct word encoded once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition)
-        known: dict[str, np.ndarray] = {}
+        known: dict[str, bytes] = {}
         current = None
         for batch in batches:
             for number, block, payload in zip(*(c.to_pylist() for c in batch.columns)):
@@ -155,31 +156,35 @@ def _encode_slices(definition: str, remembered: int):
                 words = data.column(0).to_pylist()
                 new = [w for w in words if w not in known]
                 ids, counts = encode_words(tokenizer, new)
-                known.update(zip(new, np.split(ids, np.cumsum(counts)[:-1]) if new else ()))
+                joined, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
+                known.update((w, joined[start:end]) for w, start, end in zip(new, [0, *ends], ends))
                 found = [known[w] for w in words]
                 yield pa.RecordBatch.from_pydict({
                     "block": [block],
-                    "places": [pack(place=data.column(1), count=np.fromiter(map(len, found), np.uint32, len(found)))],
-                    "ids": [pack(id=np.concatenate(found))],
+                    "places": [pack(
+                        count=np.fromiter(map(len, found), np.uint32, len(found)) // 4,
+                        **{name: data.column(name) for name in data.schema.names[1:]},
+                    )],
+                    "ids": [pack(**byte_planes(np.frombuffer(b"".join(found), np.uint32)))],
                 })
+        pa.default_memory_pool().release_unused()
 
     return run
 
 
 def _join_by_position(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
     """Per document of a block, the ids of its words in their order."""
-    parts = [(unpack(p.as_py()), unpack(i.as_py()).column(0).to_numpy(zero_copy_only=False))
-             for p, i in zip(encoded.column("places"), encoded.column("ids"))]
+    parts = [unpack(p.as_py()) for p in encoded.column("places")]
     empty = np.zeros(0, np.uint32)
-    place = np.concatenate([p.column(0).to_numpy() for p, _ in parts] or [empty])
-    count = np.concatenate([p.column(1).to_numpy() for p, _ in parts] or [empty]).astype(np.int64)
-    flat = np.concatenate([i for _, i in parts] or [empty])
+    place = np.concatenate([np.cumsum(from_byte_planes(p)) for p in parts] or [empty])
+    count = np.concatenate([p.column("count").to_numpy() for p in parts] or [empty]).astype(np.int64)
+    flat = np.concatenate([from_byte_planes(unpack(i.as_py())) for i in encoded.column("ids")] or [empty])
     row_of = np.empty(len(place), np.int64)
-    row_of[place] = np.arange(len(place))
+    row_of[place.astype(np.int64)] = np.arange(len(place))
     starts = np.r_[0, np.cumsum(count)]
     doc_ids, values = [], []
     for row in blocks.select(["doc_ids", "n_words", "places"]).to_pylist():
-        places = sum(b.to_numpy().astype(np.int64) << 8 * i for i, b in enumerate(unpack(row["places"]).columns))
+        places = from_byte_planes(unpack(row["places"]))
         end = 0
         for doc_id, n in zip(row["doc_ids"], row["n_words"]):
             taken, _ = ragged_take(flat, starts, row_of[places[end:end + n]])
@@ -196,30 +201,32 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, block_words: int = BL
     read once here; executors need no copy. Returns one row per input row:
     ``doc_id`` and ``ids``, a binary value of little-endian unsigned 32-bit
     integers. A null or empty text has no ids; repeated rows and null or
-    repeated ``doc_id`` values are kept as they are. The blocks are written to
-    the shared folder, so that lost executors cost only their own tasks.
+    repeated ``doc_id`` values are kept as they are.
+
+    ``docs`` should be read from files, as tables are: work lost with an
+    executor is then repeated on the same rows in the same order. Where the
+    order changes, the job fails rather than mix up words.
     """
-    spark = docs.sparkSession
     definition = read_definition(tokenizer_path)
-    path = work_path(spark, "word-blocks")
-    docs.select("doc_id", "text").mapInArrow(_split_blocks(definition, block_words), _BLOCKS).write.parquet(path)
-    blocks = spark.read.schema(_BLOCKS).parquet(path)
+    special = [t.content for t in load_tokenizer(definition).get_added_tokens_decoder().values()]
+    texts = docs.select("doc_id", "text")
+    # Both uses below take whole rows, so Spark shuffles the blocks once for both.
+    blocks = texts.mapInArrow(_split_blocks(special, block_words), _BLOCKS).repartition("block")
     # The vocabulary grows more slowly than the corpus, and so do its slices.
-    slices = 16 + int(blocks.count() ** 0.75)
+    slices = 16 + int(texts.rdd.getNumPartitions() ** 0.75)
     encoded = (
-        blocks.select("block", "words")
+        blocks
         .mapInArrow(_slice_words(slices), "slice int, block bigint, words binary")
         .repartition("slice")
         .sortWithinPartitions("slice")
         .mapInArrow(_encode_slices(definition, REMEMBERED_WORDS), "block bigint, places binary, ids binary")
     )
     return (
-        blocks.drop("words").groupBy("block").cogroup(encoded.groupBy("block"))
+        blocks.groupBy("block").cogroup(encoded.groupBy("block"))
         .applyInArrow(_join_by_position, "doc_id bigint, ids binary")
     )
 
 
-@lru_cache(maxsize=2)
 def _pieces(definition: str) -> list[bytes]:
     """The bytes that each id stands for."""
     tokenizer = load_tokenizer(definition)
@@ -244,15 +251,16 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     become replacement characters, null ``ids`` an empty text. Returns
     ``doc_id``, ``ids`` and ``text``.
     """
-    definition = read_definition(tokenizer_path)
+    pieces = _pieces(read_definition(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(definition)
         for batch in batches:
-            texts = [
-                b"".join(map(pieces.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace")
-                for ids in batch.column(1)
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for start in range(0, batch.num_rows, 500):
+                rows = batch.slice(start, 500)
+                texts = [
+                    b"".join(map(pieces.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace")
+                    for ids in rows.column(1)
+                ]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids binary, text string")
