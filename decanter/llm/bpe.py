@@ -28,8 +28,8 @@ from tokenizers import Tokenizer
 
 from decanter.llm.packing import byte_planes, from_byte_planes, pack, ragged_take, unpack
 
-# Words per block: about 25 MB of text.
-BLOCK_WORDS = 4_000_000
+# Words per block: about 20 MB of text.
+BLOCK_WORDS = 3_000_000
 
 # Distinct words whose ids a task remembers; beyond that it forgets them all
 # and encodes again those that return.
@@ -182,7 +182,8 @@ def _join_by_position(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
     row_of = np.empty(len(place), np.int64)
     row_of[place.astype(np.int64)] = np.arange(len(place))
     starts = np.r_[0, np.cumsum(count)]
-    doc_ids, values = [], []
+    del parts, place, count
+    doc_ids, ends, joined = [], [0], bytearray()
     for row in blocks.select(["doc_ids", "n_words", "places"]).to_pylist():
         places = from_byte_planes(unpack(row["places"]))
         end = 0
@@ -190,8 +191,11 @@ def _join_by_position(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
             taken, _ = ragged_take(flat, starts, row_of[places[end:end + n]])
             end += n
             doc_ids.append(doc_id)
-            values.append(taken.astype("<u4").tobytes())
-    return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(values, pa.binary())})
+            joined += taken.astype("<u4").tobytes()
+            ends.append(len(joined))
+    pa.default_memory_pool().release_unused()
+    ids = pa.BinaryArray.from_buffers(pa.binary(), len(doc_ids), [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(joined)])
+    return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids})
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, block_words: int = BLOCK_WORDS) -> DataFrame:
