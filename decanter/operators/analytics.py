@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from decanter.functions import week_start
 from decanter.operators.model import LOOKUP_MAX_ROWS, attach_weather
 from decanter.schema import ITEM_COLUMNS
-from decanter.session import bounded_broadcast, checkpoint
+from decanter.session import bounded_broadcast, checkpoint, stored
 
 SPEND = "decimal(20,2)"
 WIDE = "decimal(38,2)"
@@ -311,6 +311,36 @@ def new_items_by_month(sales: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("new_items"))
 
 
+def items_bought_together(sales: DataFrame, one_in: int = 1000) -> DataFrame:
+    """Pairs of items that at least one in ``one_in`` orders has together.
+
+    An order is all lines whose invoice numbers agree but for the two digits of
+    the line. ``lift`` compares how often a pair meets with chance, which is 1.
+    No pair is more frequent than its rarer item, so rare items go before any
+    pairs are formed and a long order yields pairs of frequent items only.
+    """
+    order = F.expr("left(invoice_number, greatest(length(invoice_number) - 2, 0))")
+    lines = stored(
+        sales.where("item_number is not null and invoice_number is not null")
+        .select(order.alias("order"), "item_number").distinct(),
+        "order-items",
+    )
+    total = lines.select("order").distinct().count()
+    items = lines.groupBy("item_number").agg(F.count("*").alias("with_item")).where(F.col("with_item") * one_in >= total)
+    frequent = lines.join(items, "item_number")
+    first = frequent.select("order", F.col("item_number").alias("item_a"), F.col("with_item").alias("with_a"))
+    second = frequent.select("order", F.col("item_number").alias("item_b"), F.col("with_item").alias("with_b"))
+    return (
+        first.join(second, "order").where("item_a < item_b")
+        .groupBy("item_a", "item_b", "with_a", "with_b").agg(F.count("*").alias("orders"))
+        .where(F.col("orders") * one_in >= total)
+        .select(
+            "item_a", "item_b", "orders",
+            (F.col("orders").cast("double") * total / (F.col("with_a").cast("double") * F.col("with_b"))).alias("lift"),
+        )
+    )
+
+
 def item_price_history(sales: DataFrame) -> DataFrame:
     """Each retail price an item was sold at, with its first and last date."""
     return (

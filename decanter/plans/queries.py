@@ -240,6 +240,10 @@ def new_items_by_month(spark: SparkSession, root: str) -> DataFrame:
     return A.new_items_by_month(clean_sales(spark, root))
 
 
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return A.items_bought_together(clean_sales(spark, root))
+
+
 def item_price_history(spark: SparkSession, root: str) -> DataFrame:
     return A.item_price_history(clean_sales(spark, root))
 

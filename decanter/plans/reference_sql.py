@@ -340,6 +340,17 @@ SELECT CAST(year(f) AS INTEGER) AS year, CAST(month(f) AS INTEGER) AS month, cou
 FROM (SELECT item_number, min(sales_date) AS f FROM clean_sales
       WHERE item_number IS NOT NULL AND sales_date IS NOT NULL GROUP BY item_number) GROUP BY ALL"""
 
+ITEMS_BOUGHT_TOGETHER = _with("clean_sales") + """
+, baskets AS (SELECT DISTINCT left(invoice_number, greatest(length(invoice_number) - 2, 0)) AS basket, item_number
+              FROM clean_sales WHERE item_number IS NOT NULL AND invoice_number IS NOT NULL)
+, total AS (SELECT count(DISTINCT basket) AS n FROM baskets)
+, items AS (SELECT item_number, count(*) AS c FROM baskets GROUP BY ALL)
+, pairs AS (SELECT a.item_number AS item_a, b.item_number AS item_b, count(*) AS orders
+            FROM baskets a JOIN baskets b ON a.basket = b.basket AND a.item_number < b.item_number GROUP BY ALL)
+SELECT item_a, item_b, orders, CAST(orders AS DOUBLE) * n / (CAST(x.c AS DOUBLE) * y.c) AS lift
+FROM pairs JOIN items x ON x.item_number = item_a JOIN items y ON y.item_number = item_b CROSS JOIN total
+WHERE orders * 1000 >= n"""
+
 ITEM_PRICE_HISTORY = _with("clean_sales") + """
 SELECT item_number, item_retail_price, min(sales_date) AS first_date, max(sales_date) AS last_date, count(*) AS lines
 FROM clean_sales WHERE item_number IS NOT NULL AND item_retail_price IS NOT NULL AND sales_date IS NOT NULL
@@ -747,6 +758,7 @@ REFERENCE_SQL = {
     "category_margin": CATEGORY_MARGIN,
     "bottle_size_mix": BOTTLE_SIZE_MIX,
     "new_items_by_month": NEW_ITEMS_BY_MONTH,
+    "items_bought_together": ITEMS_BOUGHT_TOGETHER,
     "item_price_history": ITEM_PRICE_HISTORY,
     "rolling_weekly_spend": ROLLING_WEEKLY_SPEND,
     "year_over_year_county_spend": YEAR_OVER_YEAR_COUNTY_SPEND,
