@@ -3,11 +3,11 @@
 Most of a corpus repeats words it has had before, and the merges within a word
 depend on nothing outside it. So the corpus is cut into blocks of documents,
 each block keeps its distinct words and, for every document, the places of its
-words among them. Only the words are shuffled: each slice of the vocabulary
+words among them. Of each block only the words go on: each slice of the vocabulary
 meets in one task, which encodes every distinct word once and sends the ids
 back to the blocks that hold it. There they are put in order by position.
 
-Neither texts nor word occurrences are shuffled, a frequent word is one entry
+Texts are never shuffled, only places packed by block; a frequent word is one entry
 per block, and no task holds more than a block or a slice of the vocabulary.
 """
 
