@@ -1,15 +1,14 @@
 """Documents that hold copies of benchmark items, edited ones included.
 
-Word n-grams shared with a benchmark item nominate the place of a document
-where a copy may lie. How many documents have each n-gram decides which ones
-are seeds: the rarest of every few consecutive n-grams of an item, so that any
-run of words copied from it has a seed while common phrases seldom do. Places
-with a seed are aligned word by word with the whole item (Smith-Waterman),
-which tolerates replaced, missing and added words.
-
-Texts are scanned once and never shuffled; what leaves the scan is a short
-stretch of hashed words for each place. The benchmark is read in blocks of
-bounded size, so it may be larger than memory.
+Any run of four words shared with a benchmark item nominates the place of a
+document where a copy may lie. Common phrases nominate many; those are told by
+the words of the item that the place has at all, which limit the score it can
+reach. All others are aligned word by word with the whole item
+(Smith-Waterman), which tolerates replaced, missing and added words. So a copy
+is found if its score is high enough and four words in a row are left of it.
+
+Each text is handled where it is read, and only copies leave the scan. The
+benchmark is read in blocks of bounded size, so it may be larger than memory.
 """
 
 from __future__ import annotations
@@ -23,11 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decanter.llm.shingles import split_words, window_hashes
-from decanter.session import stored
 
-# Words of an n-gram, and how many consecutive ones have a seed among them.
+# Words in a row that a copy has in common with its item.
 GRAM_WORDS = 4
-SEED_WINDOW = 4
 
 # Shorter items occur by chance and match nothing.
 MIN_ITEM_WORDS = 8
@@ -57,6 +54,12 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def best_possible(item: np.ndarray, words: np.ndarray) -> int:
+    """A score that ``align`` cannot exceed, from which words of ``item`` occur in ``words``."""
+    sums = np.concatenate(([0], np.cumsum(np.where(np.isin(item, words), _MATCH, max(_MISMATCH, _GAP)))))
+    return int((sums - np.minimum.accumulate(sums)).max())
+
+
 class _Benchmark:
     """Items of a block with an index of their n-grams."""
 
@@ -65,12 +68,12 @@ class _Benchmark:
         self.ids = [i for i, w in split if len(w) >= MIN_ITEM_WORDS]
         words = [w for _, w in split if len(w) >= MIN_ITEM_WORDS]
         self.words = [window_hashes(w, 1) for w in words]
-        self.item_grams = [window_hashes(w, GRAM_WORDS) for w in words]
-        grams = np.concatenate([*self.item_grams, np.zeros(0, np.uint64)])
+        item_grams = [window_hashes(w, GRAM_WORDS) for w in words]
+        grams = np.concatenate([*item_grams, np.zeros(0, np.uint64)])
         order = np.argsort(grams, kind="stable")
         self.grams = grams[order]
-        self.item = np.repeat(np.arange(len(words)), [len(g) for g in self.item_grams])[order]
-        self.at = np.concatenate([np.arange(len(g)) for g in self.item_grams] or [np.zeros(0, np.int64)])[order]
+        self.item = np.repeat(np.arange(len(words)), [len(g) for g in item_grams])[order]
+        self.at = np.concatenate([np.arange(len(g)) for g in item_grams] or [np.zeros(0, np.int64)])[order]
         self.maybe = np.zeros(1 << 24, bool)
         self.maybe[self.grams >> np.uint64(40)] = True
 
@@ -84,95 +87,59 @@ class _Benchmark:
         rows = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
         return np.repeat(found, count), rows
 
-
-def _nominate(benchmark) -> callable:
-    """One row per document, item and place where n-grams agree."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index: _Benchmark = benchmark.value
-        for batch in batches:
-            out = {name: [] for name in ("doc_id", "item", "first_word", "grams", "words")}
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = split_words(text.as_py())
-                at, rows = index.hits(window_hashes(words, GRAM_WORDS))
-                if not len(at):
-                    continue
-                item, begin = index.item[rows], at - index.at[rows]
-                order = np.lexsort((begin, item))
-                item, begin, rows = item[order], begin[order], rows[order]
-                hashes = window_hashes(words, 1)
-                # Hits of one copy begin within a few words of each other.
-                new = np.flatnonzero((np.diff(item) != 0) | (np.diff(begin) > GRAM_WORDS)) + 1
-                for own in np.split(np.arange(len(item)), new):
-                    length = len(index.words[item[own[0]]])
-                    slack = length // 4 + GRAM_WORDS
-                    first = max(0, int(begin[own[0]]) - slack)
-                    out["doc_id"].append(doc_id)
-                    out["item"].append(int(item[own[0]]))
-                    out["first_word"].append(first)
-                    out["grams"].append(np.unique(index.grams[rows[own]]).view(np.int64))
-                    out["words"].append(hashes[first:int(begin[own[-1]]) + length + slack].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(out["doc_id"], pa.int64()), pa.array(out["item"], pa.int32()),
-                    pa.array(out["first_word"], pa.int64()), pa.array(out["grams"], pa.list_(pa.int64())),
-                    pa.array(out["words"], pa.binary()),
-                ],
-                list(out),
-            )
-
-    return run
+    def copies(self, words: list[bytes], min_score: float) -> list[tuple[int, float, int, int]]:
+        """Item id, score, first and last word (exclusive) of every copy in a document."""
+        at, rows = self.hits(window_hashes(words, GRAM_WORDS))
+        if not len(at):
+            return []
+        item, begin = self.item[rows], at - self.at[rows]
+        order = np.lexsort((begin, item))
+        item, begin = item[order], begin[order]
+        hashes = window_hashes(words, 1)
+        # Hits of one copy begin within a few words of each other.
+        new = np.flatnonzero((np.diff(item) != 0) | (np.diff(begin) > GRAM_WORDS)) + 1
+        found: dict[int, list[tuple[int, int, int]]] = {}
+        for low, high in zip([0, *new], [*new, len(item)]):
+            target = self.words[item[low]]
+            slack = len(target) // 4 + GRAM_WORDS
+            first = max(0, int(begin[low]) - slack)
+            place = hashes[first:int(begin[high - 1]) + len(target) + slack]
+            least = min_score * _MATCH * len(target)
+            if best_possible(target, place) < least:
+                continue
+            score, end = align(target, place)
+            if score >= least:
+                _, back = align(target[::-1], place[:end][::-1])
+                found.setdefault(int(item[low]), []).append((-score, first + end - back, first + end))
+        # Phrases that an item repeats lead to the same copy from several places.
+        result = []
+        for own, places in found.items():
+            apart: list[tuple[int, int, int]] = []
+            for place in sorted(places):
+                if all(place[2] <= other[1] or other[2] <= place[1] for other in apart):
+                    apart.append(place)
+            result += [(self.ids[own], -s / (_MATCH * len(self.words[own])), start, end) for s, start, end in apart]
+        return result
 
 
-def rare_seeds(item_grams: list[np.ndarray], documents_with: dict[int, int]) -> list[set[int]]:
-    """Per item, the rarest n-gram of every ``SEED_WINDOW`` consecutive ones."""
-    seeds = []
-    for grams in item_grams:
-        values = grams.view(np.int64).tolist()
-        ranks = [(documents_with.get(g, 0), i) for i, g in enumerate(values)]
-        windows = range(max(1, len(ranks) - SEED_WINDOW + 1))
-        seeds.append({values[min(ranks[w:w + SEED_WINDOW])[1]] for w in windows})
-    return seeds
-
+def _search(texts: DataFrame, items: list[tuple[int, str]], min_score: float) -> DataFrame:
+    benchmark = texts.sparkSession.sparkContext.broadcast(_Benchmark(items))  # at most a block of the benchmark
 
-def _score(benchmark, seeds, min_score: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: _Benchmark = benchmark.value
         for batch in batches:
-            rows = []
-            for doc_id, item, first, grams, words in zip(*(c.to_pylist() for c in batch.columns)):
-                if seeds.value[item].isdisjoint(grams):
-                    continue
-                target, place = index.words[item], np.frombuffer(words, np.uint64)
-                score, end = align(target, place)
-                if score >= min_score * _MATCH * len(target):
-                    _, back = align(target[::-1], place[:end][::-1])
-                    rows.append((doc_id, index.ids[item], score / (_MATCH * len(target)), first + end - back, first + end))
+            rows = [
+                (doc_id, *copy)
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
+                for copy in index.copies(split_words(text.as_py()), min_score)
+            ]
             columns = list(zip(*rows)) or [()] * 5
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "item_id", "score", "start_word", "end_word"]
             )
 
-    return run
-
-
-def _search(texts: DataFrame, items: list[tuple[int, str]], min_score: float) -> DataFrame:
-    context = texts.sparkSession.sparkContext
-    index = _Benchmark(items)
-    shared = context.broadcast(index)  # at most a block of the benchmark
-    places = stored(
-        texts.mapInArrow(
-            _nominate(shared), "doc_id bigint, item int, first_word bigint, grams array<bigint>, words binary"
-        ),
-        "benchmark-places",
-    )
-    # As many rows as the block has n-grams, at most.
-    counts = places.select(F.explode("grams").alias("gram")).groupBy("gram").count().collect()
-    seeds = context.broadcast(rare_seeds(index.item_grams, {r["gram"]: r["count"] for r in counts}))
-    return places.mapInArrow(
-        _score(shared, seeds, min_score),
-        "doc_id bigint, item_id bigint, score double, start_word bigint, end_word bigint",
-    )
+    return texts.mapInArrow(run, "doc_id bigint, item_id bigint, score double, start_word bigint, end_word bigint")
 
 
 def find_benchmark_copies(
