@@ -86,11 +86,12 @@ def fit(texts: list[str], languages: list[str], landmarks_per_language: int = LA
 def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Learns from about ``per_language`` distinct texts of each ``lang``.
 
-    Texts are chosen by their hash. Null languages and texts without a letter
-    are left out; None if nothing is left.
+    Texts are chosen by their hash, at a rate from how many distinct ones there
+    are. Null languages and texts without a letter are left out; None if
+    nothing is left.
     """
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = rows.groupBy(F.col("lang").alias("of")).count()
+    rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = rows.groupBy(F.col("lang").alias("of")).agg(F.approx_count_distinct(F.xxhash64("text")).alias("count"))
     every = F.greatest(F.lit(1), F.floor(F.col("count") / per_language))
     sample = (
         rows.join(F.broadcast(sizes), F.col("lang") == F.col("of"))  # one row per language
