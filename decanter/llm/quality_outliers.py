@@ -4,7 +4,9 @@ Every text is reduced to a few counts. Fixed limits reject what is too short
 or mostly repeats itself. The rest is judged against its own kind: for each
 language and source, a minimum-covariance-determinant estimate gives the
 centre and spread of the transformed statistics of its most regular three
-quarters, and texts far from it by Mahalanobis distance are rejected.
+quarters, and texts far from it by Mahalanobis distance are rejected. Small
+sources are judged by the estimate of their language, and small languages by
+that of all texts.
 
 All of it runs as SQL expressions. The texts are read once and never shuffled;
 the estimate works on a checkpointed table of a few numbers per document, by
@@ -49,7 +51,7 @@ STEPS = 5
 # dimensions exceed it once in about ten million.
 MAX_DISTANCE = 38.0
 
-# Groups with fewer documents say too little about themselves to reject any.
+# Groups with fewer documents say too little about themselves; a wider one judges them.
 MIN_GROUP = 50
 
 
@@ -167,12 +169,41 @@ def robust_distances(rows: DataFrame, group: list[str], steps: int = STEPS) -> D
     return _measured(rows, estimate, group)
 
 
+def _judged(passed: DataFrame) -> DataFrame:
+    """``passed`` with the ``distance`` from the narrowest group of ``MIN_GROUP`` texts or more.
+
+    Those groups are language and source, language, and all texts. A wider one
+    rests on all its texts, also those that a narrower one judges.
+    """
+    sizes = passed.groupBy("lang", "source").count()
+    sources = sizes.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.col("count").alias("in_source"))
+    languages = sizes.groupBy(F.col("lang").alias("by_lang")).agg(F.sum("count").alias("in_lang"))
+    level = F.when(F.col("in_source") >= MIN_GROUP, 0).when(F.col("in_lang") >= MIN_GROUP, 1).otherwise(2)
+    levelled = checkpoint(
+        passed.join(sources, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")))
+        .join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("by_lang")))  # one row per language
+        .select(*passed.columns, level.alias("level"))
+    )
+    counts = {r["level"]: r["count"] for r in levelled.groupBy("level").count().collect()}
+    if sum(counts.values()) < MIN_GROUP:
+        return passed.withColumn("distance", F.lit(None).cast("double"))
+    keys = {0: ("lang", "source"), 1: ("lang",), 2: ()}
+    # Every text counts in each kind of group that judges any.
+    groups = F.array(*[
+        F.struct(F.lit(k).alias("kind"), *[(F.col(c) if c in keys[k] else F.lit(None).cast("string")).alias(f"group_{c}") for c in keys[0]])
+        for k in sorted(counts)
+    ])
+    members = levelled.withColumn("group", F.explode(groups)).select(*levelled.columns, "group.*").where("kind > 0 or level = 0")
+    measured = robust_distances(members, ["kind", "group_lang", "group_source"])
+    return measured.where("kind = level").select(*passed.columns, "distance")
+
+
 def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Statistics and verdict for every document; needs ``lang`` and ``source``.
 
     Returns ``doc_id``, the counts of ``word_statistics``, ``base_failed``
     (fewer than ten words, or over a fifth of them in repeated runs),
-    ``distance`` (null where the group has under ``MIN_GROUP`` texts that pass
+    ``distance`` (null for those, and where under ``MIN_GROUP`` texts in all pass
     the limits) and ``kept``. Null languages and sources form groups of their
     own. Each input row gives one row, repeated ones too.
     """
@@ -184,11 +215,7 @@ def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFr
         .withColumns({name: F.expr(formula) for name, (formula, _) in FEATURES.items()})
     )
     passed = rows.where(~F.col("base_failed"))
-    sizes = passed.groupBy(*[F.col(g).alias(f"of_{g}") for g in group]).count().where(F.col("count") >= MIN_GROUP)
-    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in group])
-    large = passed.join(sizes, same, "left_semi")
-    small = passed.join(sizes, same, "left_anti").withColumn("distance", F.lit(None).cast("double"))
-    judged = robust_distances(large, group).unionByName(small).unionByName(
+    judged = _judged(passed).unionByName(
         rows.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     )
     return judged.select(
