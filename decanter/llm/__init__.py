@@ -13,6 +13,9 @@ ignored, whatever their names) and treats a null text as an empty one:
 * ``url_rules``         allow and block rules for web addresses
 * ``bpe``               token ids by way of a table of distinct words
 * ``token_files``       token ids in searchable, compressed files
+* ``curve_shards``      shards along a Hilbert curve through metadata columns
+* ``source_divergence`` wording of each source against its language
+* ``hard_negatives``    vectors of other classes that come close to an anchor
 
 ``queries`` applies each of them to a folder of tables.
 """

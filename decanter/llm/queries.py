@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.llm.bpe import decode_documents, encode_documents
+from decanter.llm.curve_shards import assign_shards
 from decanter.llm.decontamination import find_benchmark_copies
 from decanter.llm.languages import detect_languages, fit_languages
 from decanter.llm.licenses import find_licenses
@@ -22,6 +23,7 @@ from decanter.llm.near_duplicates import near_duplicate_groups
 from decanter.llm.personal_data import KINDS, find_personal_data, fit_scorer
 from decanter.llm.quality_outliers import judge_quality
 from decanter.llm.secrets import scan_secrets
+from decanter.llm.source_divergence import source_divergence
 from decanter.llm.token_files import read_token_files, with_checksum, write_token_files
 from decanter.llm.url_rules import judge_urls
 from decanter.session import work_path
@@ -118,3 +120,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, root: str) -> DataFrame:
     """Places where documents copy benchmark items."""
     return find_benchmark_copies(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document; shards are equally large in bytes."""
+    return assign_shards(read_table(spark, root, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def source_wording(spark: SparkSession, root: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language."""
+    return source_divergence(read_table(spark, root, "documents"))
