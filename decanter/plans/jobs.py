@@ -8,6 +8,8 @@ The weekly append only adds rows that are missing, so every step can be redone.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,19 @@ def star_schema_tables(sales: DataFrame, holidays: DataFrame, weather: DataFrame
     }
 
 
+def require_checks(spark: SparkSession, counts: Mapping[str, int], null_invoices: int) -> None:
+    """Raise ``ChecksFailed`` if a table is empty or a fact row lacks its invoice number."""
+    count_rows = spark.createDataFrame(
+        [(t, counts[t]) for t in STAR_TABLES], "table_name string, observed bigint"
+    )
+    report = non_empty_report(count_rows).unionByName(
+        spark.range(1).select(*not_null_report("liquor_sales", "invoice_number", F.lit(null_invoices)))
+    )
+    failures = failed_checks(report)
+    if failures:
+        raise ChecksFailed("star schema not written; failed checks: " + "; ".join(failures))
+
+
 def build_star_schema(
     spark: SparkSession,
     raw_sales: DataFrame,
@@ -97,15 +112,7 @@ def build_star_schema(
     fact_rows, null_invoices = member["rows"], member["null_invoices"]
     counts["liquor_sales"] = fact_rows
 
-    count_rows = spark.createDataFrame(
-        [(t, counts[t]) for t in STAR_TABLES], "table_name string, observed bigint"
-    )
-    report = non_empty_report(count_rows).unionByName(
-        spark.range(1).select(*not_null_report("liquor_sales", "invoice_number", F.lit(null_invoices)))
-    )
-    failures = failed_checks(report)
-    if failures:
-        raise ChecksFailed("star schema not written; failed checks: " + "; ".join(failures))
+    require_checks(spark, counts, null_invoices)
 
     root = output_root.rstrip("/")
     for name, df in dims.items():

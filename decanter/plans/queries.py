@@ -17,14 +17,18 @@ from decanter.operators import analytics as A
 from decanter.operators import cleanse as C
 from decanter.operators import forecast as FC
 from decanter.operators import graph as G
+from decanter.operators import market as MK
 from decanter.operators import model as M
+from decanter.operators import neighbourhoods as N
 from decanter.operators import profiling as P
 from decanter.operators import quality as Q
 from decanter.operators import segments as SG
 from decanter.plans import jobs as J
+from decanter.plans import refresh as R
 from decanter.schema import FACT_COLUMNS, STAR_KEYS
 from decanter.session import checkpoint, work_path
 from decanter.sources.tables import read_table
+from decanter.sources.versions import VersionedTables
 from decanter import streaming as S
 
 
@@ -304,6 +308,26 @@ def store_segments(spark: SparkSession, root: str) -> DataFrame:
     return SG.store_segments(clean_sales(spark, root))
 
 
+def store_neighbourhoods(spark: SparkSession, root: str) -> DataFrame:
+    return N.store_neighbourhoods(clean_sales(spark, root))
+
+
+def vendor_prospects(spark: SparkSession, root: str) -> DataFrame:
+    return MK.vendor_prospects(clean_sales(spark, root))
+
+
+def dropped_items(spark: SparkSession, root: str) -> DataFrame:
+    return MK.dropped_items(clean_sales(spark, root))
+
+
+def launch_uptake(spark: SparkSession, root: str) -> DataFrame:
+    return MK.launch_uptake(clean_sales(spark, root))
+
+
+def category_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return MK.category_seasonality(clean_sales(spark, root))
+
+
 def weekly_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
     return FC.weekly_spend_forecast(fact(spark, root), clean_holidays(spark, root))
 
@@ -433,6 +457,22 @@ def append_weekly(spark: SparkSession, root: str) -> DataFrame:
     return J.append_weekly(spark, out, read_table(spark, root, "liquor_batch"), holidays, weather)
 
 
+def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Daily county totals over all deliveries, brought up to date with the next one."""
+    tables = VersionedTables(spark, work_path(spark, "dashboard"))
+    before = R.refresh_dashboard(tables, raw_sales(spark, root))
+    after = R.refresh_dashboard(tables, read_table(spark, root, "liquor_batch"))
+    return R.dashboard_changes(tables, before, after)
+
+
+def publish_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What the next delivery changes in the published star schema."""
+    tables = VersionedTables(spark, work_path(spark, "published"))
+    holidays, weather = clean_holidays(spark, root), clean_weather(spark, root)
+    R.publish_delivery(tables, raw_sales(spark, root), holidays, weather)
+    return R.publish_delivery(tables, read_table(spark, root, "liquor_batch"), holidays, weather)
+
+
 def sink_partitioned(spark: SparkSession, root: str) -> DataFrame:
     return J.sink_partitioned(fact(spark, root), work_path(spark, "fact_by_month"))
 

@@ -726,6 +726,116 @@ SELECT table_name, CASE WHEN (SELECT b FROM blocked) THEN before ELSE after END
 FROM counts"""
 )
 
+# --------------------------------------------------------------------------
+# Refresh and market questions
+# --------------------------------------------------------------------------
+
+def _current(name: str, source: str) -> str:
+    """Relations with the current line of every invoice of ``source``, raw and cleaned."""
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in _RAW_COLS)
+    return (
+        f"{name}_raw AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY invoice_number "
+        f"ORDER BY ingested_at DESC, source_file DESC, {order}) AS rn FROM {source} "
+        f"WHERE invoice_number IS NOT NULL) WHERE rn = 1), "
+        f"{name}_staged AS ({_staged(name + '_raw')}), {name} AS ({_clean(name + '_staged')})"
+    )
+
+
+_BOTH = f"SELECT {', '.join(_RAW_COLS)} FROM liquor_lines UNION ALL SELECT {', '.join(_RAW_COLS)} FROM liquor_batch"
+
+_COUNTY_DAYS = """SELECT sales_date, county_number, count(*) AS lines, count(DISTINCT store_number) AS stores,
+    CAST(sum(bottles_sold) AS BIGINT) AS bottles, CAST(sum(sales_usd) AS DECIMAL(20,2)) AS spend FROM {} GROUP BY ALL"""
+
+REFRESH_DASHBOARD = f"""
+WITH {_current('before_batch', 'liquor_lines')}, both_tables AS ({_BOTH}), {_current('after_batch', 'both_tables')},
+ old AS ({_COUNTY_DAYS.format('before_batch')}), new AS ({_COUNTY_DAYS.format('after_batch')})
+SELECT *, NOT EXISTS (SELECT 1 FROM old WHERE old.sales_date IS NOT DISTINCT FROM new.sales_date
+    AND old.county_number IS NOT DISTINCT FROM new.county_number AND old.lines = new.lines AND old.stores = new.stores
+    AND old.bottles IS NOT DISTINCT FROM new.bottles AND old.spend IS NOT DISTINCT FROM new.spend) AS changed
+FROM new"""
+
+STORE_NEIGHBOURHOODS = _with("clean_sales") + """, located AS (
+  SELECT store_number, sales_date, sales_usd, TRY_CAST(latitude AS DOUBLE) AS lat, TRY_CAST(longitude AS DOUBLE) AS lon
+  FROM clean_sales WHERE store_number IS NOT NULL),
+ places AS (SELECT store_number, lat, lon FROM (
+   SELECT *, row_number() OVER (PARTITION BY store_number ORDER BY sales_date DESC NULLS LAST, lat, lon) AS rn
+   FROM located WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) WHERE rn = 1),
+ stores AS (SELECT p.*, s.spend FROM places p JOIN (
+   SELECT store_number, CAST(COALESCE(sum(sales_usd), 0) AS DECIMAL(20,2)) AS spend FROM located GROUP BY ALL) s USING (store_number)),
+ pairs AS (SELECT a.store_number, b.spend, 2 * 6371 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+     + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))) AS km
+   FROM stores a JOIN stores b ON a.store_number <> b.store_number)
+SELECT s.store_number, s.spend, count(*) FILTER (WHERE km <= 5) AS nearby_stores,
+       CAST(COALESCE(sum(p.spend) FILTER (WHERE km <= 5), 0) AS DECIMAL(22,2)) AS nearby_spend, min(km) AS nearest_km
+FROM stores s LEFT JOIN pairs p USING (store_number) GROUP BY s.store_number, s.spend"""
+
+_LABEL = "CASE lower(trim(category_name))" + "".join(
+    f" WHEN '{old}' THEN '{new}'" for old, new in [
+        ("cocktails /rtd", "cocktails / rtd"),
+        ("american cordials & liqueur", "american cordials & liqueurs"),
+        ("american vodkas", "american vodka"),
+        ("imported cordials & liqueur", "imported cordials & liqueurs"),
+        ("imported distilled spirits specialty", "imported distilled spirit specialty"),
+        ("imported vodkas", "imported vodka"),
+        ("temporary &  specialty packages", "temporary & specialty packages"),
+    ]
+) + " ELSE lower(trim(category_name)) END"
+
+VENDOR_PROSPECTS = _with("clean_sales") + f""", bought AS (
+  SELECT vendor_number, store_number, COALESCE({_LABEL}, '(none)') AS category, sum(sales_usd) AS spend FROM clean_sales
+  WHERE vendor_number IS NOT NULL AND store_number IS NOT NULL AND sales_usd > 0 GROUP BY ALL),
+ shares AS (SELECT vendor_number, category,
+     CAST(spend AS DOUBLE) / CAST(sum(spend) OVER (PARTITION BY category) AS DOUBLE) AS share
+   FROM (SELECT vendor_number, category, sum(spend) AS spend FROM bought GROUP BY ALL)),
+ by_store AS (SELECT store_number, category, sum(spend) AS spend FROM bought GROUP BY ALL)
+SELECT vendor_number, store_number, CAST(sum(spend) AS DECIMAL(20,2)) AS category_spend,
+       sum(CAST(spend AS DOUBLE) * share) AS expected_spend
+FROM by_store JOIN shares USING (category)
+WHERE (vendor_number, store_number) NOT IN (SELECT (vendor_number, store_number) FROM bought)
+GROUP BY ALL"""
+
+_ORDERS = """orders AS (SELECT * FROM clean_sales WHERE store_number IS NOT NULL AND item_number IS NOT NULL
+    AND sales_date IS NOT NULL AND bottles_sold > 0)"""
+
+DROPPED_ITEMS = _with("clean_sales") + f""", {_ORDERS},
+ days AS (SELECT *, sales_date - lag(sales_date) OVER (PARTITION BY store_number, item_number ORDER BY sales_date) AS gap
+    FROM (SELECT store_number, item_number, sales_date, sum(bottles_sold) AS bottles FROM orders GROUP BY ALL)),
+ pairs AS (SELECT store_number, item_number, count(*) AS order_dates, CAST(sum(bottles) AS BIGINT) AS bottles,
+    max(sales_date) AS last_order, CAST(max(gap) AS INTEGER) AS longest_gap,
+    CAST((SELECT max(sales_date) FROM orders) - max(sales_date) AS INTEGER) AS silent_days FROM days GROUP BY ALL)
+SELECT * FROM pairs p WHERE order_dates >= 3 AND silent_days > 2 * longest_gap
+  AND EXISTS (SELECT 1 FROM pairs o WHERE o.store_number = p.store_number AND o.item_number <> p.item_number
+              AND o.last_order > p.last_order)
+  AND EXISTS (SELECT 1 FROM pairs o WHERE o.item_number = p.item_number AND o.store_number <> p.store_number
+              AND o.last_order > p.last_order)"""
+
+LAUNCH_UPTAKE = _with("clean_sales") + f""", {_ORDERS},
+ ends AS (SELECT min(sales_date) AS earliest, max(sales_date) AS latest FROM orders),
+ launches AS (SELECT item_number, min(sales_date) AS launch_date FROM orders GROUP BY ALL),
+ stores AS (SELECT item_number, launch_date, store_number, min(sales_date) - launch_date AS first_day,
+    count(DISTINCT sales_date) FILTER (WHERE sales_date - launch_date < 182) AS dates
+    FROM orders JOIN launches USING (item_number) GROUP BY item_number, launch_date, store_number)
+SELECT item_number, launch_date,
+  CASE WHEN launch_date + 27 <= latest THEN count(*) FILTER (WHERE first_day < 28) END AS stores_4w,
+  CASE WHEN launch_date + 90 <= latest THEN count(*) FILTER (WHERE first_day < 91) END AS stores_13w,
+  CASE WHEN launch_date + 181 <= latest THEN count(*) FILTER (WHERE first_day < 182) END AS stores_26w,
+  CASE WHEN launch_date + 181 <= latest THEN count(*) FILTER (WHERE dates >= 2) END AS reordering_stores
+FROM stores, ends WHERE launch_date - earliest >= 91 GROUP BY item_number, launch_date, latest"""
+
+CATEGORY_SEASONALITY = _with("clean_sales") + f""", dated AS (
+  SELECT {_LABEL} AS category, date_trunc('month', sales_date) AS m, bottles_sold FROM clean_sales
+  WHERE category_name IS NOT NULL AND sales_date IS NOT NULL),
+ months AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM dated),
+ monthly AS (SELECT c.category, months.m, CAST(COALESCE(sum(bottles_sold), 0) AS DOUBLE) AS v
+   FROM (SELECT DISTINCT category FROM dated) c CROSS JOIN months
+   LEFT JOIN dated d ON d.category = c.category AND d.m = months.m GROUP BY ALL),
+ trends AS (SELECT a.category, a.m, a.v, sum(b.v * CASE WHEN abs(datediff('month', a.m, b.m)) = 6 THEN 0.5 ELSE 1 END) / 12 AS trend
+   FROM monthly a JOIN monthly b ON a.category = b.category AND abs(datediff('month', a.m, b.m)) <= 6
+   GROUP BY ALL HAVING count(*) = 13)
+SELECT category, CAST(month(m) AS INTEGER) AS month, count(*) AS years,
+       CASE WHEN sum(trend) > 0 THEN sum(v) / sum(trend) END AS seasonal_index FROM trends GROUP BY ALL"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "cleanse_sales": CLEANSE_SALES,
@@ -793,4 +903,10 @@ REFERENCE_SQL = {
     "stream_ingest_sales": STREAM_INGEST_SALES,
     "stream_weekly_county_totals": STREAM_WEEKLY_COUNTY_TOTALS,
     "item_description_components": ITEM_DESCRIPTION_COMPONENTS,
+    "refresh_dashboard": REFRESH_DASHBOARD,
+    "store_neighbourhoods": STORE_NEIGHBOURHOODS,
+    "vendor_prospects": VENDOR_PROSPECTS,
+    "dropped_items": DROPPED_ITEMS,
+    "launch_uptake": LAUNCH_UPTAKE,
+    "category_seasonality": CATEGORY_SEASONALITY,
 }
