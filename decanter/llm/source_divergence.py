@@ -61,8 +61,8 @@ def _language_counts(docs: DataFrame, lang: str, min_documents: int, slices: int
         )
         vector = F.unwrap_udt("vector")
         sums = (
-            model.transform(mine).select("source", F.explode(F.arrays_zip(vector["indices"], vector["values"])).alias("entry"))
-            .groupBy("source", F.col("entry.indices").alias("index")).agg(F.sum(F.col("entry.values").cast("bigint")).alias("count"))
+            model.transform(mine).select("source", vector["values"].alias("values"), F.posexplode(vector["indices"]).alias("at", "index"))
+            .groupBy("source", "index").agg(F.sum(F.get("values", "at").cast("bigint")).alias("count"))
         )
         parts.append(sums.join(names, "index").where("term != ''").select(F.lit(lang).alias("lang"), "source", "term", "count"))
     return reduce(DataFrame.unionAll, parts)
