@@ -44,7 +44,7 @@ class TextEncoder:
 
     def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
         self.tokenizer = load_tokenizer(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode().translate(_LOWER) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
         self._forget()
 
@@ -71,7 +71,9 @@ class TextEncoder:
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(counts)))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        split = [[] if any(s in t for s in self.special) else t.encode().translate(_LOWER).split() for t in texts]
+        # Lower-casing can turn other text into a special token; such texts are encoded whole, too.
+        lowered = [t.encode().translate(_LOWER) for t in texts]
+        split = [[] if any(s in t for s in self.special) else t.split() for t in lowered]
         if len(self.places) > self.remembered:
             self._forget()
         new: set[bytes] = set()
