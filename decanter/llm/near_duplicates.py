@@ -221,12 +221,13 @@ class _Groups:
     """Confirmed links so far, and the groups that they form.
 
     Pairs that are likely to be links are confirmed at once. The others wait:
-    by the end most of them are in one group anyway and need no look.
+    by the end most of them are in one group anyway and need no look. Groups are
+    searched over the new links only, between the groups known so far.
     """
 
     def __init__(self, texts: DataFrame, percent: int):
         self.texts, self.percent = texts, percent
-        self.packed = self.links = self.waiting = self.components = None
+        self.packed = self.links = self.waiting = self.components = None  # links: those not yet in groups
 
     def label(self, rows: DataFrame, name: str, label: str) -> DataFrame:
         """``rows`` with the group of the set in column ``name``, which may be the set alone."""
@@ -252,7 +253,19 @@ class _Groups:
         found = stored(_confirmed(pairs, self.packed, self.percent), "links")
         if not found.isEmpty():
             self.links = found if self.links is None else self.links.unionByName(found)
-            self.components = stored(connected_components(self.links), "groups")
+
+    def search(self) -> None:
+        """Joins groups by the links found since the last search."""
+        if self.links is None:
+            return
+        between = self.label(self.label(self.links, "a", "group_a"), "b", "group_b").where("group_a != group_b")
+        self.links = None
+        joined = stored(connected_components(between.select("group_a", "group_b")), "groups")
+        if self.components is not None:
+            roots = joined.select(F.col("node").alias("component"), F.col("component").alias("_root"))
+            moved = self.components.join(roots, "component", "left").select("node", F.coalesce("_root", "component").alias("component"))
+            joined = stored(moved.unionByName(joined.join(self.components, "node", "left_anti")), "groups")
+        self.components = joined
 
     def link(self, pairs: DataFrame) -> None:
         """Confirms likely pairs of ``a, b, shared`` and puts the others off."""
@@ -265,9 +278,12 @@ class _Groups:
 
     def link_waiting(self) -> None:
         """Confirms those put off whose sets are still in different groups."""
+        self.search()
         pairs = stored(self._apart(self.waiting.distinct()), "waiting-pairs")
+        self.waiting = None
         if not pairs.isEmpty():
             self._confirm(pairs)
+            self.search()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -308,6 +324,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     pairs = _pivot_pairs(members, sets)
     for level in range(1, LEVELS + 1):
         groups.link(pairs)
+        if level == LEVELS:  # what is left is compared exhaustively, so it should be little
+            groups.link_waiting()
+        groups.search()
         grouped = groups.label(members, "id", "component")
         open_nodes = (
             grouped.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
