@@ -104,11 +104,17 @@ def fit_segments(features: DataFrame, k: int = 5, seed: int = 7) -> PipelineMode
 
 
 def store_segments(sales: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """Each store's segment with its size, spend, main category and rhythm."""
+    """Each store's segment with its size, spend, main category and rhythm.
+
+    A single store is segment 0.
+    """
     features = checkpoint(store_features(sales))
     n = features.count()
-    model = fit_segments(features, k=min(k, max(n, 1)), seed=seed)
-    return model.transform(features).select(
+    if n > 1:
+        segmented = fit_segments(features, k=min(k, n), seed=seed).transform(features)
+    else:
+        segmented = features.withColumn("segment", F.lit(0))
+    return segmented.select(
         "store_number",
         F.col("segment").cast("int").alias("segment"),
         "lines",

@@ -69,3 +69,10 @@ def test_segments_are_nearest_centres(tables):
         assert d[r.segment] <= d.min() + 1e-9
     out = SG.store_segments(sales, k=4, seed=3)
     assert out.count() == len(scored) and out.select("segment").distinct().count() <= 4
+
+
+def test_a_single_store_or_none_can_be_segmented(spark, data_dir):
+    sales = C.cleanse_sales(spark.read.parquet(os.path.join(data_dir, "sf0.001", "liquor_lines.parquet")))
+    one = sales.where(F.col("store_number") == 9001)
+    assert [(r.store_number, r.segment) for r in SG.store_segments(one).collect()] == [(9001.0, 0)]
+    assert SG.store_segments(sales.limit(0)).count() == 0
