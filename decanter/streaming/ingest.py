@@ -30,6 +30,7 @@ from decanter.operators.cleanse import cleanse_sales
 from decanter.operators.quality import first_arrival_per_invoice
 from decanter.session import stored
 from decanter.sources.sinks import path_exists
+from decanter.streaming.invoice_keys import merge_keys, stored_invoices
 
 BATCH = "batch_id"
 CLOSE_AFTER_DAYS = 14
@@ -80,8 +81,9 @@ def ingest_sales_stream(
     Each micro-batch keeps the first arrival per invoice, drops invoices
     stored by earlier batches, cleans the rest as ``cleanse_sales`` does
     (keeping ``source_file`` and ``ingested_at``) and appends them to
-    ``table_path``.
+    ``table_path``. Their invoice numbers are kept in ``<table_path>-keys``.
     """
+    keys_path = table_path.rstrip("/") + "-keys"
     batch_reader = spark.read
     reader = spark.readStream
     if file_glob:
@@ -96,8 +98,8 @@ def ingest_sales_stream(
         first = stored(first_arrival_per_invoice(batch), "first-arrivals")
         earlier = _earlier(batch.sparkSession, table_path, batch_id)
         if earlier is not None:
-            seen = earlier.select("invoice_number").join(first.select("invoice_number"), "invoice_number", "left_semi")
-            first = first.join(seen.distinct(), "invoice_number", "left_anti")
+            merge_keys(earlier, keys_path, batch_id)
+            first = first.join(stored_invoices(earlier, keys_path, first, batch_id), "invoice_number", "left_anti")
         _write_batch(cleanse_sales(first, keep_delivery=True), table_path, batch_id)
 
     writer = lines.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_path)
