@@ -49,9 +49,12 @@ TREES = 10
 # Branching levels before what is left is compared exhaustively.
 LEVELS = 4
 
-# Sets compared with each other in one go.
+# Sets that a node may have to be compared exhaustively before the last level.
 SMALL_NODE = 64
 
+# Sets per block of a larger node; two blocks, about half a megabyte, meet at a time.
+BLOCK = 1024
+
 # What stands for a set in comparisons: a byte of each token, and the parities of
 # the numbers of shingles that fall on each of 1,024 places. A shingle that only
 # one of two sets has changes one parity, so at least as many shingles differ
@@ -149,37 +152,39 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs of a node that share enough tokens and are not in one group."""
+    """All pairs of a node that share enough tokens and are not in one group.
+    Where two blocks meet, only pairs across them."""
     for batch in batches:
-        for members in batch.column(0).to_pylist():
+        for across, members in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            members.sort(key=lambda m: m["own"])
             ids = np.array([m["id"] for m in members])
             groups = np.array([m["component"] for m in members])
+            blocks = np.array([m["own"] for m in members])
             sketches = _sketches([m["sketch"] for m in members])
             a, b, agreed = [], [], []
             for i in range(len(ids) - 1):
-                shared, possible = _compared(sketches[i + 1:], sketches[i])
-                hits = np.flatnonzero((groups[i + 1:] != groups[i]) & possible)
+                start = np.searchsorted(blocks, blocks[i], "right") if across else i + 1
+                shared, possible = _compared(sketches[start:], sketches[i])
+                hits = np.flatnonzero((groups[start:] != groups[i]) & possible)
                 a += [ids[i]] * len(hits)
-                b += ids[i + 1 + hits].tolist()
+                b += ids[start + hits].tolist()
                 agreed += shared[hits].tolist()
             if a:
                 yield pa.RecordBatch.from_arrays([np.minimum(a, b), np.maximum(a, b), np.array(agreed)], ["a", "b", "shared"])
 
 
 def _exhaustive_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs within nodes. A node of more than ``SMALL_NODE`` sets is dealt
-    into blocks, and every two of its blocks meet in a row of their own."""
-    blocks = F.ceil(F.col("size") / SMALL_NODE)
-    dealt = (
-        members.withColumn("blocks", blocks)
-        .withColumn("own", F.expr("pmod(xxhash64(id, 5), blocks)"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    )
+    """Pairs within nodes. A node of more than ``BLOCK`` sets is dealt into
+    blocks, and every two of its blocks meet in a row of their own."""
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = members.withColumn("blocks", blocks).withColumn("own", F.expr("pmod(xxhash64(id, 5), blocks)"))
+    whole = dealt.where("blocks = 1").withColumn("other", F.col("own"))
+    split = dealt.where("blocks > 1").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     return (
-        dealt.join(sets.select("id", "sketch"), "id")
+        whole.unionByName(split).join(sets.select("id", "sketch"), "id")
         .groupBy("node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .agg(F.collect_list(F.struct("id", "component", "sketch")).alias("members"))
-        .select("members")
+        .agg(F.collect_list(F.struct("id", "component", "own", "sketch")).alias("members"))
+        .select(F.expr("i != j").alias("across"), "members")
         .mapInArrow(_compare_nodes, _PAIRS)
     )
 
