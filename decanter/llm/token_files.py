@@ -9,8 +9,10 @@ will do, and a lost executor leaves no half-written shard behind.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ SHARD_TOKENS = 2_000_000
 # Words whose ids a worker remembers between batches.
 REMEMBERED_WORDS = 1_500_000
 
+# New words that are handed to the tokenizer as one text.
+JOINED_WORDS = 1_000
+
 _SHARDS = (
     "part int, shard int, n_docs bigint, n_tokens bigint, "
     "doc_ids array<bigint>, lengths array<bigint>, planes array<binary>"
@@ -49,47 +54,61 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places: defaultdict[bytes, int] = defaultdict()
+        self.places.default_factory = self.places.__len__  # a new word gets the next place
         self.flat = np.zeros(0, np.uint16)
         self.starts = np.zeros(1, np.int64)
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Adds words; a closing comma or full stop after a letter is a token of its own."""
-        new = sorted(words)
-        stems = [w[:-1] if len(w) > 1 and w[-1] in b",." and 97 <= w[-2] <= 122 else w for w in new]
-        missing = sorted({s for s in stems if s not in self.places} | {w[-1:] for w, s in zip(new, stems) if w is not s} - self.places.keys())
-        self._add(missing, *encode_words(self.tokenizer, [w.decode() for w in missing]))
-        rest = [(w, s) for w, s in zip(new, stems) if w not in self.places]
-        if rest:
-            pairs = np.fromiter((self.places[x] for w, s in rest for x in (s, w[-1:])), np.int64, 2 * len(rest))
-            ids, counts = ragged_take(self.flat, self.starts, pairs)
-            self._add([w for w, _ in rest], ids, counts.reshape(-1, 2).sum(axis=1))
-
-    def _add(self, words: list[bytes], ids: np.ndarray, counts: np.ndarray) -> None:
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
+    def _encode_joined(self, words: list[str], pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode_words``, for words that the tokenizer cuts into a known number of ``pieces``.
+
+        One long text costs much less than many short ones.
+        """
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(words), JOINED_WORDS):
+            own, cuts = words[start:start + JOINED_WORDS], pieces[start:start + JOINED_WORDS]
+            encoding = self.tokenizer.encode(" ".join(own), add_special_tokens=False)
+            per_piece = np.bincount(np.array(encoding.word_ids, np.int64))
+            if len(per_piece) == cuts.sum():
+                ids.append(np.array(encoding.ids, np.uint32))
+                counts.append(np.add.reduceat(per_piece, np.cumsum(cuts) - cuts))
+            else:  # this tokenizer cuts words in another way
+                found = encode_words(self.tokenizer, own)
+                ids.append(found[0])
+                counts.append(found[1])
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _learn(self, words: list[str]) -> None:
+        """Adds the ids of the words that were given a place last."""
+        # Letters are one piece, and a comma or full stop after them is another.
+        pieces = np.fromiter(
+            (1 if w.isalpha() else 2 if w[-1] in ",." and w[:-1].isalpha() else 0 for w in words), np.int64, len(words)
+        )
+        order = np.concatenate((np.flatnonzero(pieces), np.flatnonzero(pieces == 0)))
+        n_plain = np.count_nonzero(pieces)
+        plain = self._encode_joined([words[i] for i in order[:n_plain]], pieces[order[:n_plain]])
+        other = encode_words(self.tokenizer, [words[i] for i in order[n_plain:]])
+        starts = np.concatenate(([0], np.cumsum(np.concatenate((plain[1], other[1])))))
+        ids, counts = ragged_take(np.concatenate((plain[0], other[0])), starts, np.argsort(order))
         self.flat = np.concatenate((self.flat, ids.astype(np.uint16)))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(counts)))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        # Lower-casing can turn other text into a special token; such texts are encoded whole, too.
-        lowered = [t.encode().translate(_LOWER) for t in texts]
-        split = [[] if any(s in t for s in self.special) else t.split() for t in lowered]
         if len(self.places) > self.remembered:
             self._forget()
-        new: set[bytes] = set()
-        for words in split:
-            new.update(words)
-        new -= self.places.keys()
-        if new:
-            self._learn(new)
-        out = []
-        for text, words in zip(texts, split):
-            if words or not text:
-                places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-                out.append(ragged_take(self.flat, self.starts, places)[0])
-            else:
-                out.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16))
-        return out
+        known, places = len(self.places), []
+        for text in texts:
+            lowered = text.encode().translate(_LOWER)
+            # Lower-casing can turn other text into a special token; such texts are encoded whole, too.
+            words = [] if any(s in lowered for s in self.special) else lowered.split()
+            places.append(np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)))
+        if len(self.places) > known:
+            self._learn([w.decode() for w in islice(reversed(self.places), len(self.places) - known)][::-1])
+        return [
+            ragged_take(self.flat, self.starts, own)[0] if len(own) or not text
+            else np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16)
+            for text, own in zip(texts, places)
+        ]
 
 
 @lru_cache(maxsize=1)
