@@ -7,11 +7,10 @@ group ``(column, value)`` rows by column, so columns merge in parallel.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,133 +87,84 @@ PROFILE_COLUMNS = ["table_name", "column_name", "count", "mean", "std", "min", "
 NAMES = ["p25", "p50", "p75"]
 
 
-def _exact_quartiles(long: DataFrame, counts: dict[str, int], accuracy: int) -> dict[tuple[str, float], float]:
-    """Exact interpolated quartiles with bounded memory per task.
+def _with_exact_quartiles(long: DataFrame, aggs: Sequence[Column], accuracy: int) -> DataFrame:
+    """Statistics and exact interpolated quartiles of all columns, in two passes.
 
-    1. A quantile sketch brackets each target rank: values ``lo`` and ``hi``
-       whose ranks lie below and above it, ``2/accuracy`` of the column apart.
-    2. One aggregation counts the values below each ``lo``.
-    3. The values inside each bracket are counted per distinct value and a
-       window over those distinct values (partitioned by column and quartile)
-       places the target ranks. A value repeated in most rows is one row
-       here, so no task holds more than about ``4 / accuracy`` of a column.
-    Columns with at most ``4 * accuracy`` values skip the sketch and bracket
-    the whole column. Brackets are checked against the exact counts; a target
-    outside its bracket falls back to the whole column.
+    The first pass computes ``aggs`` (``count`` among them) and, by a quantile
+    sketch, a narrow range of values around every quartile. The second one
+    counts each distinct value within these ranges, and all values between two
+    ranges as one run with its least and greatest value. The runs in order
+    then tell which value stands at a rank, whatever the size of the column,
+    and no task holds more than about ``12 / accuracy`` of it.
     """
-    spark = long.sparkSession
-    eps = 2.0 / accuracy
-    probes = [max(0.0, q - eps) for q in QUARTILES] + [min(1.0, q + eps) for q in QUARTILES]
-    sketch = {
-        r.column_name: r.b
-        for r in long.groupBy("column_name").agg(
-            F.percentile_approx("value", probes, accuracy).alias("b")).collect()
-    }
-    targets = []
-    for c, n in counts.items():
-        if not n:
-            continue
-        for i, q in enumerate(QUARTILES):
-            small = n <= 4 * accuracy or sketch.get(c) is None
-            lo = None if small else sketch[c][i]
-            hi = None if small else sketch[c][i + len(QUARTILES)]
-            targets.append((c, q, lo, hi))
-
-    def solve(targets):
-        t = F.broadcast(spark.createDataFrame(targets, "column_name string, q double, lo double, hi double"))
-        j = long.join(t, "column_name")
-        below_lo = F.col("lo").isNotNull() & (F.col("value") < F.col("lo"))
-        inside = (F.col("lo").isNull() | (F.col("value") >= F.col("lo"))) & (
-            F.col("hi").isNull() | (F.col("value") <= F.col("hi")))
-        tallies = j.groupBy("column_name", "q", "value").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.max(below_lo).alias("_below"),
-            F.max(inside).alias("_inside"),
+    v, n, least, most = F.col("value"), F.col("_n"), F.col("_least"), F.col("_most")
+    margin = 2.0 / accuracy
+    probes = [max(0.0, q - margin) for q in QUARTILES] + [min(1.0, q + margin) for q in QUARTILES]
+    summary = checkpoint(
+        long.groupBy("column_name").agg(*aggs, F.percentile_approx(v, probes, accuracy).alias("_ends"))
+    )
+    ends = [F.col("_ends")[i] for i in range(len(probes))]
+    ranges = list(zip(ends[:len(QUARTILES)], ends[len(QUARTILES):]))
+    within = reduce(Column.__or__, [v.between(low, high) for low, high in ranges])
+    gap = reduce(Column.__add__, [(v > high).cast("int") for _, high in ranges])
+    one_per_column = F.broadcast(summary.select("column_name", "count", "_ends"))
+    runs = (
+        long.where(v.isNotNull()).join(one_per_column, "column_name")
+        .groupBy("column_name", "count", gap.alias("_gap"), F.when(within, v).alias("_value"))
+        .agg(F.count(v).alias("_n"), F.min(v).alias("_least"), F.max(v).alias("_most"))
+    )
+    earlier = Window.partitionBy("column_name").orderBy("_least").rowsBetween(Window.unboundedPreceding, -1)
+    placed = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+
+    def value_at(rank: Column) -> Column:
+        place = rank - F.col("_before")
+        value = (
+            F.when((place == 0) | (least == most), least)
+            .when(place == n - 1, most)
+            .otherwise(F.raise_error(F.lit("a quartile lies outside the range that its sketch gave")).cast("double"))
         )
-        below = {(r.column_name, r.q): r.b for r in tallies.where("_below").groupBy("column_name", "q").agg(
-            F.sum("_n").alias("b")).collect()}
-        w = Window.partitionBy("column_name", "q").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-        ranked = tallies.where("_inside").withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-        wanted = []
-        for c, q, lo, hi in targets:
-            p = (counts[c] - 1) * q
-            base = below.get((c, q), 0) or 0
-            wanted.append((c, q, math.floor(p) - base, math.ceil(p) - base, p - math.floor(p)))
-        want = F.broadcast(spark.createDataFrame(
-            [(c, q, a, b) for c, q, a, b, _ in wanted], "column_name string, q double, ka long, kb long"))
-        hits = ranked.join(want, ["column_name", "q"]).where(
-            ((F.col("ka") >= F.col("_before")) & (F.col("ka") < F.col("_before") + F.col("_n")))
-            | ((F.col("kb") >= F.col("_before")) & (F.col("kb") < F.col("_before") + F.col("_n")))
-        ).select("column_name", "q", "value", "_before", "_n").collect()
-        out, missed = {}, []
-        for c, q, ka, kb, frac in wanted:
-            va = [h.value for h in hits if h.column_name == c and h.q == q and h._before <= ka < h._before + h._n]
-            vb = [h.value for h in hits if h.column_name == c and h.q == q and h._before <= kb < h._before + h._n]
-            if va and vb:
-                out[(c, q)] = va[0] + (vb[0] - va[0]) * frac
-            else:
-                missed.append(c)
-        return out, missed
-
-    out, missed = solve(targets)
-    if missed:
-        redo = [(c, q, None, None) for c, q, lo, hi in targets if c in set(missed)]
-        again, _ = solve(redo)
-        out.update(again)
-    return out
-
-
-# A table with at most this many rows has at most this many distinct values
-# per column, which one task can hold for Spark's exact ``percentile``.
-IN_MEMORY_MAX_ROWS = 5_000_000
-
-
-def profile_numeric(
-    tables: Mapping[str, DataFrame],
-    exact: bool = True,
-    accuracy: int = 10_000,
-    in_memory_max_rows: int = IN_MEMORY_MAX_ROWS,
-) -> DataFrame:
+        return F.max(F.when((place >= 0) & (place < n), value))
+
+    quartiles = []
+    for name, q in zip(NAMES, QUARTILES):
+        position = (F.col("count") - 1) * F.lit(q)
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        quartiles.append((low + (high - low) * (position - F.floor(position))).alias(name))
+    return summary.drop("_ends").join(
+        placed.groupBy("column_name", "count").agg(*quartiles).drop("count"), "column_name", "left"
+    )
+
+
+def profile_numeric(tables: Mapping[str, DataFrame], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each numeric column.
 
     Values are turned into ``(column, value)`` rows and aggregated per
     column, so columns are summarized in parallel. ``exact`` quartiles
-    interpolate at position (n-1)q like pandas' ``describe``. A table of at
-    most ``in_memory_max_rows`` rows (counted from file metadata) gets them
-    in the same single pass from Spark's ``percentile``; a larger one uses
-    the bounded-memory bracket method of ``_exact_quartiles``. Without
+    interpolate at position (n-1)q like pandas' ``describe``. Without
     ``exact``, quartiles come from mergeable sketches within ``1/accuracy``
-    of the requested rank.
+    of the requested rank, in a single pass.
     """
+    v = F.col("value")
+    aggs = [
+        F.count(v).alias("count"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    ]
     frames = []
     for name, df in tables.items():
         cols = numeric_columns(df)
         if not cols:
             continue
         long = _long_values(df, cols)
-        v = F.col("value")
-        aggs = [
-            F.count(v).alias("count"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"),
-            F.max(v).alias("max"),
-        ]
-        if not exact or df.count() <= in_memory_max_rows:
-            q = F.percentile(v, QUARTILES) if exact else F.percentile_approx(v, QUARTILES, accuracy)
-            aggs.append(q.alias("_q"))
-            summary = long.groupBy("column_name").agg(*aggs)
-            quart = [F.col("_q")[i].cast("double").alias(p) for i, p in enumerate(NAMES)]
-            frames.append(summary.select(F.lit(name).alias("table_name"), "column_name", "count", "mean", "std",
-                                         "min", *quart, "max"))
-            continue
-        summary = checkpoint(long.groupBy("column_name").agg(*aggs))
-        counts = {r.column_name: r["count"] for r in summary.select("column_name", "count").collect()}
-        values = _exact_quartiles(long.where(v.isNotNull()), counts, accuracy)
-        rows = [(c, *[values.get((c, q)) for q in QUARTILES]) for c in counts]
-        quart = long.sparkSession.createDataFrame(rows, "column_name string, p25 double, p50 double, p75 double")
-        frames.append(summary.join(quart, "column_name").select(
-            F.lit(name).alias("table_name"), "column_name", "count", "mean", "std", "min", *NAMES, "max"))
+        if exact:
+            summary = _with_exact_quartiles(long, aggs, accuracy)
+        else:
+            sketch = F.percentile_approx(v, QUARTILES, accuracy).alias("_q")
+            summary = long.groupBy("column_name").agg(*aggs, sketch).select(
+                "*", *[F.col("_q")[i].cast("double").alias(p) for i, p in enumerate(NAMES)])
+        frames.append(summary.select(F.lit(name).alias("table_name"), *PROFILE_COLUMNS[1:]))
     return _union(frames)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decanter.operators.cleanse import cleanse_holidays, cleanse_sales, load_weather, normalize_column_names
@@ -222,6 +222,14 @@ def sink_partitioned(fact: DataFrame, path: str) -> DataFrame:
     partitions (dynamic overwrite) instead of adding files. Returns the rows of
     each partition that this call wrote; others in the folder are not listed.
     """
+    month = F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0))
     laid = fact.withColumn("year", F.year("sales_date")).withColumn("month", F.month("sales_date"))
-    write_partitioned(laid, path, ["year", "month"], spread_cols=["invoice_number"])
-    return laid.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+    written = Observation()
+    write_partitioned(
+        laid.observe(written, F.array_join(F.collect_set(month.cast("string")), ",").alias("months")),
+        path, ["year", "month"], spread_cols=["invoice_number"],
+    )
+    # Row counts come from the footers of the new files; the fact is not read again.
+    files = fact.sparkSession.read.schema(laid.schema).parquet(path)
+    months = [int(m) for m in written.get["months"].split(",") if m]
+    return files.where(month.isin(months)).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))

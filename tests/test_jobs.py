@@ -143,6 +143,8 @@ def test_partitioned_sink_replaces_partitions(spark, inputs, scratch):
     assert month.where((F.year("sales_date") != y) | (F.month("sales_date") != m)).count() == 0
     only = fact.where((F.year("sales_date") == y) & (F.month("sales_date") == m))
     assert [tuple(r) for r in J.sink_partitioned(only, out).collect()] == [(y, m, n)]
+    assert J.sink_partitioned(fact.limit(0), out).collect() == []
+    assert spark.read.parquet(out).count() == fact.count()
 
 
 def test_written_tables_answer_sql_through_views(spark, inputs, scratch):

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -322,14 +323,27 @@ def test_exact_quartiles_through_sketch_brackets(spark, data_dir, accuracy):
     root = f"{data_dir}/sf0.01"
     staged = stage_sales(spark.read.parquet(f"{root}/liquor_lines.parquet"))
     weather = spark.read.parquet(f"{root}/county_weather.parquet")
-    got = P.profile_numeric({"staged_sales": staged, "county_weather": weather}, accuracy=accuracy,
-                            in_memory_max_rows=0)
+    got = P.profile_numeric({"staged_sales": staged, "county_weather": weather}, accuracy=accuracy)
     con = duckdb.connect()
     for t in ("liquor_lines", "county_weather"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     assert_same_rows(got.collect(), con.execute(PROFILE_NUMERIC).fetchall(), label=f"accuracy {accuracy}")
 
 
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+def test_exact_quartiles_of_columns_of_every_length(spark, accuracy):
+    rng = random.Random(5)
+    lengths = [0, 1, 2, 3, 4, 5, 9, 40, 333, 2000, 2000]
+    columns = [[float(rng.choice([1, 1, 2, rng.randint(-500, 500)])) for _ in range(n)] for n in lengths]
+    columns[-1] = [7.0] * 1999 + [8.0]
+    rows = [tuple(c[i] if i < len(c) else None for c in columns) for i in range(2000)]
+    df = spark.createDataFrame(rows, ", ".join(f"c{i} double" for i in range(len(lengths)))).repartition(7)
+    got = {r.column_name: (r["count"], r.p25, r.p50, r.p75) for r in P.profile_numeric({"t": df}, accuracy=accuracy).collect()}
+    for i, values in enumerate(columns):
+        quartiles = np.quantile(values, [0.25, 0.5, 0.75]) if values else [None] * 3
+        assert got[f"c{i}"] == (len(values), *quartiles), f"{len(values)} values"
+
+
 def test_components_of_a_long_path_in_an_awkward_order(spark):
     path = [0, *range(1000, 0, -1)]
     edges = spark.createDataFrame(list(zip(path, path[1:])), "a long, b long")
