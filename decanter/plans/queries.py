@@ -25,6 +25,7 @@ from decanter.operators import quality as Q
 from decanter.operators import segments as SG
 from decanter.plans import jobs as J
 from decanter.plans import refresh as R
+from decanter.operators.joins import attach_dimension
 from decanter.schema import FACT_COLUMNS, STAR_KEYS
 from decanter.session import checkpoint, work_path
 from decanter.sources.tables import read_table
@@ -56,6 +57,11 @@ def fact(spark: SparkSession, root: str) -> DataFrame:
     return M.fact_sales(clean_sales(spark, root), clean_weather(spark, root))
 
 
+def fact_without_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """The fact's rows for questions that need no weather, which is then never read."""
+    return clean_sales(spark, root).select([c for c in FACT_COLUMNS if c != "climate_temp"])
+
+
 def staged_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The profiled tables: typed sales before cleaning, and the two lookups
     as stored."""
@@ -171,13 +177,13 @@ def sales_wide(spark: SparkSession, root: str) -> DataFrame:
     """The fact with every matching row of each dimension (left joins).
 
     The five dimensions come from one grouping-sets pass over the sales, so
-    the query reads the sales twice (members, fact) rather than six times;
-    Spark picks broadcast joins for the small dimensions at run time.
+    the query reads the sales twice (members, fact) rather than six times.
+    Small dimensions are broadcast; heavy keys of larger ones are spread over tasks.
     """
     dims = _star_members(spark, root)
     out = fact(spark, root)
     for name in ["items", "vendors", "counties", "stores", "time"]:
-        out = out.join(dims[name], STAR_KEYS[name], "left")
+        out = attach_dimension(out, dims[name], STAR_KEYS[name], spread_by=["invoice_number"])
     extra = [c for c in out.columns if c not in FACT_COLUMNS]
     return out.select(*FACT_COLUMNS, *extra)
 
@@ -209,7 +215,7 @@ def top_vendors_by_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_items_per_county(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_items_per_county(fact(spark, root))
+    return A.top_items_per_county(fact_without_temperature(spark, root))
 
 
 def monthly_county_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -217,11 +223,11 @@ def monthly_county_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def county_spend_per_store(spark: SparkSession, root: str) -> DataFrame:
-    return A.county_spend_per_store(fact(spark, root))
+    return A.county_spend_per_store(fact_without_temperature(spark, root))
 
 
 def vendor_share_by_county(spark: SparkSession, root: str) -> DataFrame:
-    return A.vendor_share_by_county(fact(spark, root))
+    return A.vendor_share_by_county(fact_without_temperature(spark, root))
 
 
 def category_sales_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -237,7 +243,7 @@ def bottle_size_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_items_per_county(spark: SparkSession, root: str) -> DataFrame:
-    return A.approx_distinct_items_per_county(fact(spark, root))
+    return A.approx_distinct_items_per_county(fact_without_temperature(spark, root))
 
 
 def new_items_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -253,11 +259,11 @@ def item_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_weekly_spend(spark: SparkSession, root: str) -> DataFrame:
-    return A.rolling_weekly_spend(fact(spark, root))
+    return A.rolling_weekly_spend(fact_without_temperature(spark, root))
 
 
 def year_over_year_county_spend(spark: SparkSession, root: str) -> DataFrame:
-    return A.year_over_year_county_spend(fact(spark, root))
+    return A.year_over_year_county_spend(fact_without_temperature(spark, root))
 
 
 def daily_sales_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +358,7 @@ def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_not_null(fact(spark, root), "invoice_number", "liquor_sales")
+    return Q.check_not_null(fact_without_temperature(spark, root), "invoice_number", "liquor_sales")
 
 
 def check_unique_key(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,14 @@ def test_sales_scanned_once(spark, root, name):
     assert text.count("liquor_lines.parquet]") == 1, name
 
 
+@pytest.mark.parametrize("name", [
+    "rolling_weekly_spend", "vendor_share_by_county", "top_items_per_county", "county_spend_per_store",
+    "year_over_year_county_spend", "holiday_effect",
+])
+def test_weather_is_read_only_where_it_is_used(spark, root, name):
+    assert "county_weather" not in plan(getattr(Q, name)(spark, root)), name
+
+
 def test_weather_lookup_is_broadcast(spark, root):
     text = plan(Q.fact_sales(spark, root))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
