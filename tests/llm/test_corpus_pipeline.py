@@ -49,3 +49,8 @@ def test_last_stage_gives_every_text_back(spark, docs, root):
     rows = pipeline.encode_and_decode(spark, docs, root).collect()
     assert sorted((r.doc_id or 0, r.text) for r in rows) == sorted((r.doc_id or 0, r.text or "") for r in docs.collect())
     assert all(len(r.ids) == 4 * r.n_tokens for r in rows)
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in pipeline.STAGES], ids=[name for name, _ in pipeline.STAGES])
+def test_empty_table_stays_empty(spark, docs, root, stage):
+    assert stage(spark, docs.limit(0), root).collect() == []
