@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from decanter.functions import is_present, typed, utc_date, week_start
 from decanter.operators.cleanse import cleanse_sales
+from decanter.operators.joins import BROADCAST_MAX_KEYS, matching_rows
 from decanter.schema import (
     ML_PER_GALLON,
     RAW_SALES_COLUMNS,
@@ -21,6 +22,7 @@ from decanter.schema import (
     SALES_SCHEMA,
     TYPED_SALES_COLUMNS,
 )
+from decanter.session import stored
 
 CHECK_SCHEMA = "table_name string, check_name string, column_name string, observed bigint, passed boolean"
 
@@ -283,15 +285,26 @@ def collapse_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def split_repeated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines that are alone with their invoice number, and all others.
+
+    Only hashes of the numbers are shuffled to tell them apart. Lines whose
+    numbers share a hash count as repeated, so these must still be compared by
+    their numbers. If too many numbers are repeated to broadcast them, all lines do.
+    """
+    key = F.xxhash64("invoice_number").alias("_key")
+    repeated = stored(raw.select(key).groupBy("_key").count().where("count > 1").select("_key"), "repeated-invoices")
+    if repeated.count() > BROADCAST_MAX_KEYS:
+        return raw.limit(0), raw
+    return matching_rows(raw, key, repeated, "left_anti"), matching_rows(raw, key, repeated, "left_semi")
+
+
 def _first_per_invoice(raw: DataFrame, order: list[Column]) -> DataFrame:
     cols = raw.columns
     w = Window.partitionBy("invoice_number").orderBy(*order, *_whole_row_order(cols))
-    return (
-        collapse_copies(raw.where(F.col("invoice_number").isNotNull()))
-        .withColumn("_rn", F.row_number().over(w))
-        .where("_rn = 1")
-        .select(*cols)
-    )
+    alone, repeated = split_repeated(raw.where(F.col("invoice_number").isNotNull()))
+    first = collapse_copies(repeated).withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    return alone.unionByName(first.select(*cols))
 
 
 def latest_delivery_per_invoice(raw: DataFrame) -> DataFrame:

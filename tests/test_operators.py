@@ -275,6 +275,25 @@ def test_latest_and_first_delivery(spark):
     assert [(r.invoice_number, r.bottles_sold) for r in first] == [("a", "5")]
 
 
+def compared_lines(spark, monkeypatch, question) -> list:
+    """Invoice numbers of the lines that are compared in full, of ``a, b, b, c`` and two without a number."""
+    compared, collapse = [], Q.collapse_copies
+    monkeypatch.setattr(Q, "collapse_copies", lambda rows: compared.append(rows) or collapse(rows))
+    question(raw(spark, *[{"invoice_number": n, "pack": str(i)} for i, n in enumerate(["a", "b", "b", "c", None, None])])).collect()
+    return sorted((r.invoice_number for r in compared[0].collect()), key=str)
+
+
+def test_latest_delivery_compares_only_repeated_invoices(spark, monkeypatch):
+    assert compared_lines(spark, monkeypatch, Q.latest_delivery_per_invoice) == ["b", "b"]
+
+
+def test_too_many_repeated_invoices_to_broadcast(spark, monkeypatch):
+    df = raw(spark, *[{"invoice_number": n, "pack": str(i)} for i, n in enumerate("abbcdda")])
+    expected = sorted(map(tuple, Q.latest_delivery_per_invoice(df).collect()))
+    monkeypatch.setattr(Q, "BROADCAST_MAX_KEYS", 2)
+    assert sorted(map(tuple, Q.latest_delivery_per_invoice(df).collect())) == expected and len(expected) == 4
+
+
 def test_approx_distinct_within_tolerance(spark, data_dir):
     sales = C.cleanse_sales(spark.read.parquet(f"{data_dir}/sf0.01/liquor_lines.parquet"))
     approx = {r.county_number: r.distinct_items for r in A.approx_distinct_items_per_county(sales).collect()}
