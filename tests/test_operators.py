@@ -294,6 +294,10 @@ def test_too_many_repeated_invoices_to_broadcast(spark, monkeypatch):
     assert sorted(map(tuple, Q.latest_delivery_per_invoice(df).collect())) == expected and len(expected) == 4
 
 
+def test_first_arrival_compares_only_repeated_invoices(spark, monkeypatch):
+    assert compared_lines(spark, monkeypatch, Q.first_arrival_per_invoice) == ["b", "b"]
+
+
 def test_approx_distinct_within_tolerance(spark, data_dir):
     sales = C.cleanse_sales(spark.read.parquet(f"{data_dir}/sf0.01/liquor_lines.parquet"))
     approx = {r.county_number: r.distinct_items for r in A.approx_distinct_items_per_county(sales).collect()}
