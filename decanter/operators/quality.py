@@ -339,9 +339,11 @@ def invoice_corrections(raw: DataFrame) -> DataFrame:
     invoices where first-arrival ingest and latest-delivery de-duplication keep
     different lines.
 
-    Identical copies are collapsed first (map-side), then one window
-    partitioned by invoice sees each invoice's distinct versions only.
+    Only lines with a repeated invoice number are compared. Identical copies are
+    collapsed first (map-side), then one window partitioned by invoice sees each
+    invoice's distinct versions only.
     """
+    _, raw = split_repeated(raw.where(F.col("invoice_number").isNotNull()))
     cols = raw.columns
     w = Window.partitionBy("invoice_number")
     first = F.row_number().over(w.orderBy(
@@ -349,7 +351,7 @@ def invoice_corrections(raw: DataFrame) -> DataFrame:
     latest = F.row_number().over(w.orderBy(
         F.col("ingested_at").desc_nulls_last(), F.col("source_file").desc_nulls_last(), *_whole_row_order(cols)))
     content = F.struct(*[F.col(c) for c in SALES_COLUMNS])
-    ranked = collapse_copies(raw.where(F.col("invoice_number").isNotNull())).select(
+    ranked = collapse_copies(raw).select(
         "*",
         first.alias("_first"),
         latest.alias("_latest"),
