@@ -228,19 +228,26 @@ def file_quality_report(raw: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct invoices, repeated rows, invalid and
     late lines and the first ingestion time.
 
-    Three narrowing aggregations: identical rows first (whole-row key, spread
-    evenly), then file and invoice, then file. Per-row flags depend only on the
-    row, so they are computed once per distinct row and weighted by its count.
+    Lines that are alone with their invoice number are counted where they are
+    read. The others take three narrowing aggregations: identical rows first
+    (whole-row key, spread evenly), then file and invoice, then file. Per-row flags
+    depend only on the row, so they are computed once per distinct row and
+    weighted by its count.
     """
     late = F.coalesce(delay_days() > LATE_AFTER_DAYS, F.lit(False))
-    distinct_rows = raw.groupBy(*RAW_SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).select(
-        "source_file",
-        "invoice_number",
-        "ingested_at",
-        "_n",
-        bad_reason().isNotNull().cast("bigint").alias("_bad"),
-        late.cast("bigint").alias("_late"),
-    )
+    alone, repeated = split_repeated(raw.select(RAW_SALES_COLUMNS))
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "source_file",
+            "invoice_number",
+            "ingested_at",
+            "_n",
+            bad_reason().isNotNull().cast("bigint").alias("_bad"),
+            late.cast("bigint").alias("_late"),
+        )
+
+    distinct_rows = flagged(collapse_copies(repeated).withColumnRenamed("_copies", "_n"))
     per_invoice = distinct_rows.groupBy("source_file", "invoice_number").agg(
         F.sum("_n").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
@@ -248,7 +255,11 @@ def file_quality_report(raw: DataFrame) -> DataFrame:
         F.sum(F.col("_late") * F.col("_n")).alias("_late"),
         F.min("ingested_at").alias("_first"),
     )
-    per_file = per_invoice.groupBy("source_file").agg(
+    single = flagged(alone.withColumn("_n", F.lit(1).cast("bigint"))).select(
+        "source_file", "invoice_number", F.col("_n").alias("_rows"), F.col("_n").alias("_distinct"), "_bad", "_late",
+        F.col("ingested_at").alias("_first"),
+    )
+    per_file = per_invoice.unionByName(single).groupBy("source_file").agg(
         F.sum("_rows").alias("rows"),
         F.count("invoice_number").alias("distinct_invoices"),
         F.sum("_distinct").alias("_distinct"),

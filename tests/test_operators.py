@@ -302,6 +302,10 @@ def test_corrections_compare_only_repeated_invoices(spark, monkeypatch):
     assert compared_lines(spark, monkeypatch, Q.invoice_corrections) == ["b", "b"]
 
 
+def test_file_report_compares_only_repeated_invoices(spark, monkeypatch):
+    assert compared_lines(spark, monkeypatch, Q.file_quality_report) == [None, None, "b", "b"]
+
+
 def test_approx_distinct_within_tolerance(spark, data_dir):
     sales = C.cleanse_sales(spark.read.parquet(f"{data_dir}/sf0.01/liquor_lines.parquet"))
     approx = {r.county_number: r.distinct_items for r in A.approx_distinct_items_per_county(sales).collect()}
