@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decanter.operators.cleanse import cleanse_sales
+from decanter.operators.joins import matching_rows
 from decanter.operators.model import dimension_members
 from decanter.operators.quality import latest_delivery_per_invoice
 from decanter.schema import RAW_SALES_COLUMNS
+from decanter.session import stored
 
 SIGN = "sign"
 
@@ -23,16 +25,24 @@ def net_changes(signed: DataFrame) -> DataFrame:
     return signed.groupBy(*[c for c in signed.columns if c != SIGN]).agg(F.sum(SIGN).alias(SIGN)).where(f"{SIGN} != 0")
 
 
-def line_changes(known: DataFrame, delivery: DataFrame) -> DataFrame:
+def line_changes(known: DataFrame | None, delivery: DataFrame) -> DataFrame:
     """Current lines that a delivery takes away and brings.
 
     ``known`` holds at least the current line of every invoice in the delivery that
-    has one; older lines may be there too. An invoice's earlier delivery is
-    replaced, a later one stays. Lines without an invoice number are left out.
+    has one; older lines may be there too. It is None before the first delivery. An
+    invoice's earlier delivery is replaced, a later one stays. Lines without an
+    invoice number are left out.
     """
     delivery = delivery.select(RAW_SALES_COLUMNS)
-    touched = delivery.select("invoice_number").where("invoice_number is not null").distinct()
-    before = latest_delivery_per_invoice(known.select(RAW_SALES_COLUMNS).join(touched, "invoice_number", "left_semi"))
+    if known is None:
+        return latest_delivery_per_invoice(delivery).withColumn(SIGN, F.lit(1))
+    # Known lines are picked by hashes of their numbers. Lines that the delivery does
+    # not touch may be among them, but stay as they are and cancel out below.
+    key = F.xxhash64("invoice_number").alias("_key")
+    touched = delivery.where("invoice_number is not null").select(key).distinct()
+    found = known.select(key).join(touched, "_key", "left_semi").distinct()
+    picked = matching_rows(known.select(RAW_SALES_COLUMNS), key, stored(found, "known-invoices"), "left_semi")
+    before = stored(latest_delivery_per_invoice(picked), "known-lines")
     after = latest_delivery_per_invoice(before.unionByName(delivery))
     return net_changes(before.withColumn(SIGN, F.lit(-1)).unionByName(after.withColumn(SIGN, F.lit(1))))
 

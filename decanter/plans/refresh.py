@@ -1,7 +1,8 @@
 """Weekly refresh by what a delivery changes: dashboard totals and published star schemas.
 
-Both jobs keep the current line of every invoice beside their tables, dealt into parts by
-a hash of the invoice number, and both publish all they write as one version. Applying a
+Both jobs keep the current line of every invoice beside their tables. The first delivery,
+which holds all history, is stored as it is read; later ones are dealt into parts by
+a hash of the invoice number. Both jobs publish all they write as one version. Applying a
 delivery again finds no changes and publishes nothing, so any run can be repeated.
 """
 
@@ -19,6 +20,7 @@ from decanter.session import stored
 from decanter.sources.versions import SLICE, Update, VersionedTables
 
 LINE_PARTS = 64
+HISTORY = "history"
 
 LINES, STORE_DAYS, TOTALS, MEMBERS = "current_lines", "store_days", "county_days", "dimension_members"
 
@@ -33,10 +35,11 @@ def _slices(rows: DataFrame) -> list[str]:
 
 
 def _changes(tables: VersionedTables, delivery: DataFrame) -> DataFrame:
-    """The lines that a delivery takes away and brings; only its own parts are read."""
-    known = delivery.limit(0)
+    """The lines that a delivery takes away and brings; of later deliveries, only its own parts are read."""
+    known = None
     if tables.latest():
-        known = tables.read(LINES, slices=_slices(delivery.where("invoice_number is not null").withColumn(SLICE, _part())))
+        parts = _slices(delivery.where("invoice_number is not null").withColumn(SLICE, _part()))
+        known = tables.read(LINES, slices=[HISTORY, *parts])
     return stored(D.line_changes(known, delivery), "line-changes")
 
 
@@ -44,7 +47,9 @@ def _lines_update(tables: VersionedTables, changes: DataFrame) -> Update:
     """New lines join their parts. Lines that they replace stay until a part has
     gathered many runs and is written anew."""
     new = changes.where(f"{D.SIGN} = 1").select(RAW_SALES_COLUMNS)
-    crowded = tables.crowded(LINES) if tables.latest() else []
+    if not tables.latest():
+        return Update(new, [], HISTORY)
+    crowded = tables.crowded(LINES)
     new = new.withColumn(SLICE, _part())
     if crowded:
         merged = latest_delivery_per_invoice(tables.read(LINES, slices=crowded).unionByName(new.where(F.col(SLICE).isin(crowded))))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from decanter.sources.sinks import MAX_RECORDS_PER_FILE, path_exists
+from decanter.sources.sinks import MAX_RECORDS_PER_FILE, path_exists, write_table
 
 # Runs of a slice, after which it should be written anew as one.
 MAX_RUNS = 8
@@ -32,10 +32,12 @@ _LIST = "version bigint, table_name string, slice string, path string, rows bigi
 @dataclass
 class Update:
     """Rows to write, each with its ``slice``. They take the place of what the slices
-    in ``replaced`` held (of the whole table if that is None) and are added to others."""
+    in ``replaced`` held (of the whole table if that is None) and are added to others.
+    Rows without that column all belong to slice ``whole`` and are not shuffled."""
 
     rows: DataFrame
     replaced: Iterable[str] | None = None
+    whole: str | None = None
 
 
 class VersionedTables:
@@ -88,13 +90,17 @@ class VersionedTables:
         runs = [r.asDict() for r in self._runs(version)]
         for name, update in updates.items():
             path = f"{self.root}/{name}/load={uuid.uuid4().hex}"
-            spread = [c for c in update.rows.columns if c != SLICE][:1]
-            (
-                update.rows.repartitionByRange(SLICE, *spread).write.partitionBy(SLICE)
-                .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
-            )
-            replaced = None if update.replaced is None else set(update.replaced)
             columns = T.StructType([T.StructField(f.name, f.dataType) for f in update.rows.schema])
+            if update.whole is not None:
+                write_table(update.rows, f"{path}/{SLICE}={update.whole}")
+                columns = columns.add(SLICE, T.StringType())
+            else:
+                spread = [c for c in update.rows.columns if c != SLICE][:1]
+                (
+                    update.rows.repartitionByRange(SLICE, *spread).write.partitionBy(SLICE)
+                    .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
+                )
+            replaced = None if update.replaced is None else set(update.replaced)
             new = {"table_name": name, "columns": columns.json()}
             runs = [r for r in runs if r["table_name"] != name or (replaced is not None and r["slice"] not in replaced)]
             written = self.spark.read.schema(columns).parquet(path).groupBy(SLICE).count().collect()

@@ -13,6 +13,7 @@ from decanter.operators import deliveries as D
 from decanter.operators.quality import latest_delivery_per_invoice
 from decanter.plans import jobs as J
 from decanter.plans import refresh as R
+from decanter.schema import RAW_SALES_COLUMNS
 from decanter.sources import versions as V
 from decanter.sources.versions import SLICE, Update, VersionedTables
 
@@ -114,6 +115,31 @@ def test_versions_share_what_they_do_not_touch(spark, scratch):
     assert tables.read("two").columns == ["n", SLICE] and tables.rows() == {"one": 1, "two": 0}
 
 
+def test_history_is_stored_as_it_is_read(spark, scratch):
+    tables = VersionedTables(spark, os.path.join(scratch, "tables"))
+    rows = spark.range(6).repartition(3)
+    tables.publish({"one": Update(rows, [], "history")})
+    tables.publish({"one": Update(spark.range(6, 7).withColumn(SLICE, F.lit("new")), [])})
+    assert sorted(map(tuple, tables.read("one").collect())) == [(n, "history") for n in range(6)] + [(6, "new")]
+    assert len(tables.read("one", 1).inputFiles()) == rows.rdd.getNumPartitions() and tables.rows() == {"one": 7}
+
+
+def test_changes_of_later_deliveries(spark):
+    def lines(*rows):
+        """Lines made up for the test, from invoice, pack and day of delivery."""
+        values = [(n, pack, f"2020-01-0{day}") for n, pack, day in rows]
+        df = spark.createDataFrame(values, "invoice_number string, pack string, ingested_at string")
+        rest = {c: F.lit(None).cast("string") for c in RAW_SALES_COLUMNS if c not in df.columns}
+        return df.withColumn("ingested_at", F.col("ingested_at").cast("timestamp")).withColumns(rest)
+
+    def changes(known, delivery):
+        return sorted(tuple(r) for r in D.line_changes(known, delivery).select("invoice_number", "pack", D.SIGN).collect())
+
+    first = lines(("a", "1", 1), ("a", "2", 2), ("b", "3", 3), (None, "4", 1))
+    assert changes(None, first) == [("a", "2", 1), ("b", "3", 1)]
+    assert changes(first, lines(("a", "5", 3), ("b", "6", 1), ("c", "7", 1))) == [("a", "2", -1), ("a", "5", 1), ("c", "7", 1)]
+
+
 def test_net_changes_cancel_equal_rows(spark):
     rows = spark.createDataFrame([(1, None, 1), (1, None, -1), (2, "x", 1), (2, "y", -1)], "a int, b string, sign int")
     assert sorted(map(tuple, D.net_changes(rows).collect())) == [(2, "x", 1), (2, "y", -1)]
