@@ -239,6 +239,29 @@ def test_personal_data_is_learned_from_few_and_from_often_repeated_candidates(sp
         assert [[(s.start, s.end, s.base) for s in spans] for spans in found] == [[(9, 28, False)], []]
 
 
+def test_personal_data_is_learned_from_all_candidates(spark, monkeypatch):
+    learned = []
+
+    class Trees(personal_data.GBTClassifier):
+        def fit(self, training):
+            learned.append(training.groupBy("label").agg(F.count("*"), F.sum("weight")).orderBy("label").collect())
+            return super().fit(training)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
+    # Made up: 15,000 addresses of different lengths and digits, and as many numbers too short for a phone.
+    rows = [f"{'a' * (i % 1500 + 1)}{'1' * (i // 1500)}@b.cd {'(' * (i % 1500)}+1{'-' * (i % 1500 + 1)}{'2' * (i // 1500 % 8 + 1)}" for i in range(15_000)]
+    counts = texts(spark, rows).select("text").mapInArrow(personal_data._training_rows, "values array<double>, label double")
+    distinct = {r.label: r["count"] for r in counts.distinct().groupBy("label").count().collect()}
+    assert min(distinct.values()) > 10_000
+    personal_data.fit_scorer(texts(spark, rows))
+    once = counts.groupBy("values", "label").count()
+    held = personal_data._held_back(once, 7).groupBy("label").agg(F.sum("count"), F.sum("held")).collect()
+    assert all(h == (n + 2) // 4 for _, n, h in held)
+    (negative, positive), = learned
+    assert all(0.74 * distinct[r[0]] < r[1] <= distinct[r[0]] for r in (negative, positive))
+    assert abs(negative[2] - positive[2]) < 1
+
+
 def test_url_rules_equal_a_plain_search(spark):
     rules = [("com", "/", "allow"), ("b.com", "/x/", "block"), ("a.b.com", "/x/", "allow"), ("net", "/", "block"), ("b.com", "/x/y", "allow")]
     rng = random.Random(10)
