@@ -8,8 +8,10 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from decanter.plans import queries as Q
+from decanter.schema import RAW_SALES_COLUMNS
 
 
 def plan(df) -> str:
@@ -80,3 +82,29 @@ def test_filters_reach_the_scan(spark, root):
     pruned = plan(Q.late_lines_report(spark, root))
     read_schema = next(line for line in pruned.splitlines() if line.startswith("ReadSchema"))
     assert "store_name" not in read_schema and "sales_date" in read_schema
+
+
+def test_wide_rows_are_made_by_many_tasks(spark, scratch):
+    # One file of sales lines made up for the test; every line has two stores and two items.
+    values = {
+        "invoice_number": F.concat(F.lit("i"), "id"), "sales_date": F.lit("6/1/16"), "store_number": F.lit("1"),
+        "store_name": F.concat(F.lit("store "), F.col("id") % 2), "item_number": F.lit("7"),
+        "description": F.concat(F.lit("item "), F.col("id") % 2), "source_file": F.lit("a.csv"),
+        "ingested_at": F.lit("2016-01-11").cast("timestamp"),
+    }
+    lines = spark.range(400).select(*[values.get(c, F.lit(None).cast("string")).alias(c) for c in RAW_SALES_COLUMNS])
+    lines.coalesce(1).write.parquet(f"{scratch}/liquor_lines.parquet")
+    spark.createDataFrame([("2016-01-06", "Made up")], "Date string, Holiday string").write.parquet(f"{scratch}/holiday_calendar.parquet")
+    spark.createDataFrame(
+        [("Adair", "Iowa", 1.0, 0.0, 0.0, 2016, 1, "w.csv")],
+        "county string, state string, average_temperature double, latitude_generated double, longitude_generated double, "
+        "year int, month int, source_file string",
+    ).write.parquet(f"{scratch}/county_weather.parquet")
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(smallest)
+    spark.conf.set(smallest, "1b")
+    try:
+        rows = [r["count"] for r in Q.sales_wide(spark, scratch).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(smallest, before)
+    assert sum(rows) == 1600 and len(rows) > 1 and max(rows) < 800
