@@ -34,21 +34,24 @@ def _slices(rows: DataFrame) -> list[str]:
     return [r[0] for r in rows.select(SLICE).distinct().collect()]
 
 
-def _changes(tables: VersionedTables, delivery: DataFrame) -> DataFrame:
-    """The lines that a delivery takes away and brings; of later deliveries, only its own parts are read."""
-    known = None
-    if tables.latest():
-        parts = _slices(delivery.where("invoice_number is not null").withColumn(SLICE, _part()))
-        known = tables.read(LINES, slices=[HISTORY, *parts])
-    return stored(D.line_changes(known, delivery), "line-changes")
+def _changes(tables: VersionedTables, delivery: DataFrame) -> tuple[DataFrame, Update]:
+    """The lines that a delivery takes away and brings, and the update of the current lines.
+
+    The first delivery only brings lines. They are written once, as the table keeps them.
+    Of later deliveries, only their own parts are read.
+    """
+    if not tables.latest():
+        update = tables.write_ahead(LINES, D.line_changes(None, delivery).select(RAW_SALES_COLUMNS), HISTORY)
+        return update.rows.withColumn(D.SIGN, F.lit(1)), update
+    parts = _slices(delivery.where("invoice_number is not null").withColumn(SLICE, _part()))
+    changes = stored(D.line_changes(tables.read(LINES, slices=[HISTORY, *parts]), delivery), "line-changes")
+    return changes, _lines_update(tables, changes)
 
 
 def _lines_update(tables: VersionedTables, changes: DataFrame) -> Update:
     """New lines join their parts. Lines that they replace stay until a part has
     gathered many runs and is written anew."""
     new = changes.where(f"{D.SIGN} = 1").select(RAW_SALES_COLUMNS)
-    if not tables.latest():
-        return Update(new, [], HISTORY)
     crowded = tables.crowded(LINES)
     new = new.withColumn(SLICE, _part())
     if crowded:
@@ -63,8 +66,8 @@ def refresh_dashboard(tables: VersionedTables, delivery: DataFrame) -> int:
     The first delivery builds them. Only months whose lines change are computed anew,
     from sums per store, which are kept as well. Returns the current version.
     """
-    changes = _changes(tables, delivery)
     version = tables.latest()
+    changes, lines = _changes(tables, delivery)
     if changes.isEmpty() and version:
         return version
     delta = D.store_day_changes(D.clean_changes(changes))
@@ -72,7 +75,7 @@ def refresh_dashboard(tables: VersionedTables, delivery: DataFrame) -> int:
     days = D.add_store_days(delta, tables.read(STORE_DAYS, slices=months)) if version else delta
     days = stored(days.where("lines > 0"), STORE_DAYS)
     return tables.publish({
-        LINES: _lines_update(tables, changes),
+        LINES: lines,
         STORE_DAYS: Update(days.withColumn(SLICE, D.month_of("sales_date")), months),
         TOTALS: Update(D.county_days(days).withColumn(SLICE, D.month_of("sales_date")), months),
     })
@@ -103,7 +106,7 @@ def publish_delivery(tables: VersionedTables, delivery: DataFrame, holidays: Dat
     Returns per table ``old_rows``, ``new_rows``, ``added_rows`` and ``removed_rows``.
     """
     spark, version = tables.spark, tables.latest()
-    changes = _changes(tables, delivery)
+    changes, lines = _changes(tables, delivery)
     clean = D.clean_changes(changes)
     members = stored(D.add_members(tables.read(MEMBERS) if version else None, clean), MEMBERS)
     parts = split_dimension_members(members)
@@ -113,7 +116,7 @@ def publish_delivery(tables: VersionedTables, delivery: DataFrame, holidays: Dat
     counts |= {"time": new["time"].count(), "liquor_sales": counts["rows"]}
     require_checks(spark, counts, counts["null_invoices"])
 
-    report, updates = {}, {LINES: _lines_update(tables, changes), MEMBERS: Update(members.withColumn(SLICE, F.lit("all")))}
+    report, updates = {}, {LINES: lines, MEMBERS: Update(members.withColumn(SLICE, F.lit("all")))}
     for name, rows in new.items():
         old = tables.read(name).drop(SLICE) if version else rows.limit(0)
         signed = old.withColumn(D.SIGN, F.lit(-1)).unionByName(rows.withColumn(D.SIGN, F.lit(1)))
@@ -121,20 +124,23 @@ def publish_delivery(tables: VersionedTables, delivery: DataFrame, holidays: Dat
         if any(report[name]) or not version:
             updates[name] = Update(rows.withColumn(SLICE, F.lit("all")))
 
-    signed = fact_sales(clean[1], weather).withColumn(D.SIGN, F.lit(1))
+    rows, months = fact_sales(clean[1], weather), []
     if version:
         # Earlier rows leave as they stand in the fact.
         numbers = changes.where(f"{D.SIGN} = -1").select("invoice_number")
         gone = tables.read("liquor_sales").join(numbers, "invoice_number", "left_semi").select(FACT_COLUMNS)
-        signed = signed.unionByName(gone.withColumn(D.SIGN, F.lit(-1)))
-    moved = stored(D.net_changes(signed).withColumn(SLICE, D.month_of("sales_date")), "fact-changes")
-    report["liquor_sales"] = _gains(moved)
-    rows, months = moved.where(f"{D.SIGN} = 1").drop(D.SIGN), []
-    if version:
+        signed = rows.withColumn(D.SIGN, F.lit(1)).unionByName(gone.withColumn(D.SIGN, F.lit(-1)))
+        moved = stored(D.net_changes(signed).withColumn(SLICE, D.month_of("sales_date")), "fact-changes")
+        report["liquor_sales"] = _gains(moved)
         lost = moved.where(f"{D.SIGN} = -1")
         months = sorted({*_slices(lost), *tables.crowded("liquor_sales")})
         stay = tables.read("liquor_sales", slices=months).join(lost.select("invoice_number"), "invoice_number", "left_anti")
+        rows = moved.where(f"{D.SIGN} = 1").drop(D.SIGN)
         rows = rows.unionByName(stay.select(rows.columns))
+    else:
+        # Nothing can cancel out, so the rows go to their months at once.
+        rows = rows.withColumn(SLICE, D.month_of("sales_date"))
+        report["liquor_sales"] = counts["rows"], 0
     updates["liquor_sales"] = Update(rows, months)
 
     before = tables.rows() if version else {}

@@ -33,11 +33,13 @@ _LIST = "version bigint, table_name string, slice string, path string, rows bigi
 class Update:
     """Rows to write, each with its ``slice``. They take the place of what the slices
     in ``replaced`` held (of the whole table if that is None) and are added to others.
-    Rows without that column all belong to slice ``whole`` and are not shuffled."""
+    Rows without that column all belong to slice ``whole`` and are not shuffled.
+    ``load`` is the folder that holds the rows if they are written already."""
 
     rows: DataFrame
     replaced: Iterable[str] | None = None
     whole: str | None = None
+    load: str | None = None
 
 
 class VersionedTables:
@@ -83,16 +85,28 @@ class VersionedTables:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*paths).select(schema.names)
 
+    def _new_load(self, name: str) -> str:
+        return f"{self.root}/{name}/load={uuid.uuid4().hex}"
+
+    def write_ahead(self, name: str, rows: DataFrame, whole: str) -> Update:
+        """Writes rows of one slice before the rest of a version is known. They can be read
+        from the update at once; readers of the table see them when it is published."""
+        load = self._new_load(name)
+        path = f"{load}/{SLICE}={whole}"
+        write_table(rows, path)
+        return Update(self.spark.read.schema(rows.schema).parquet(path), [], whole, load)
+
     def publish(self, updates: Mapping[str, Update]) -> int:
         """Writes the updates and makes them the next version, together with all else
         that the latest version holds. Returns the new version's number."""
         version = self.latest()
         runs = [r.asDict() for r in self._runs(version)]
         for name, update in updates.items():
-            path = f"{self.root}/{name}/load={uuid.uuid4().hex}"
+            path = update.load or self._new_load(name)
             columns = T.StructType([T.StructField(f.name, f.dataType) for f in update.rows.schema])
             if update.whole is not None:
-                write_table(update.rows, f"{path}/{SLICE}={update.whole}")
+                if update.load is None:
+                    write_table(update.rows, f"{path}/{SLICE}={update.whole}")
                 columns = columns.add(SLICE, T.StringType())
             else:
                 spread = [c for c in update.rows.columns if c != SLICE][:1]

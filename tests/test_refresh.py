@@ -14,6 +14,7 @@ from decanter.operators.quality import latest_delivery_per_invoice
 from decanter.plans import jobs as J
 from decanter.plans import refresh as R
 from decanter.schema import RAW_SALES_COLUMNS
+from decanter.session import stored
 from decanter.sources import versions as V
 from decanter.sources.versions import SLICE, Update, VersionedTables
 
@@ -143,3 +144,14 @@ def test_changes_of_later_deliveries(spark):
 def test_net_changes_cancel_equal_rows(spark):
     rows = spark.createDataFrame([(1, None, 1), (1, None, -1), (2, "x", 1), (2, "y", -1)], "a int, b string, sign int")
     assert sorted(map(tuple, D.net_changes(rows).collect())) == [(2, "x", 1), (2, "y", -1)]
+
+
+def test_first_delivery_is_written_once(spark, inputs, scratch, monkeypatch):
+    lines = inputs["deliveries"][0].where("invoice_number is not null").limit(60)
+    kept = []
+    monkeypatch.setattr(R, "stored", lambda rows, name: kept.append(rows.columns) or stored(rows, name))
+    tables = VersionedTables(spark, os.path.join(scratch, "published"))
+    R.publish_delivery(tables, lines, inputs["holidays"], inputs["weather"])
+    assert not [columns for columns in kept if "invoice_number" in columns]
+    number = lines.select("invoice_number").distinct().count()
+    assert tables.rows()[R.LINES] == tables.rows()["liquor_sales"] == tables.read("liquor_sales").count() == number
