@@ -175,6 +175,14 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, small_node):
     assert got == {i: (root[i], len(s)) for i, s in enumerate(sets)}
 
 
+def test_sketches_are_looked_up_once(spark):
+    """Members of large groups are in many nodes; no step may join all of them with the sketches again."""
+    members = spark.createDataFrame([], "node long, id long, sketch binary, component long, size long")
+    for step in (near_duplicates._branched, near_duplicates._exhaustive_pairs):
+        assert "Join" not in step(members)._jdf.queryExecution().analyzed().toString()
+    assert near_duplicates._pivot_pairs(members)._jdf.queryExecution().analyzed().toString().count("Join") == 1
+
+
 def test_benchmark_copies_are_found_with_edits(spark):
     items = [" ".join(prose(100 + i, 30)) for i in range(20)]
     edited = items[3].split()
